@@ -51,3 +51,27 @@ def fresh_warehouse(spark: SparkSession, job: str) -> tuple[Warehouse, str]:
     """A new, empty warehouse for one run of ``job`` and the run's folder."""
     run_dir = new_run_dir(spark, job)
     return Warehouse(spark, f"{run_dir}/warehouse", BANKING_SPECS, f"{run_dir}/staging"), run_dir
+
+
+def staged_tables(
+    spark: SparkSession, source_dir: str, tables: list[str], job: str, run_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Build and validate ``tables`` (and their parents) without writing any target.
+
+    Returns the classified rows per table, staged under ``run_dir`` (default: a
+    fresh run folder); the rows a load would keep have a NULL ``_rule``.
+    """
+    from ledgerloom.plans.load import stage_tables
+    from ledgerloom.plans.specs import load_order
+
+    run_dir = run_dir or new_run_dir(spark, job)
+    order = load_order(BANKING_SPECS, tables)
+    return stage_tables(spark, all_sources(spark, source_dir), order, f"{run_dir}/validated")
+
+
+def built_table(spark: SparkSession, source_dir: str, table: str, job: str) -> DataFrame:
+    """The rows a load of ``table`` would write (data columns only)."""
+    from pyspark.sql import functions as F
+
+    staged = staged_tables(spark, source_dir, [table], job)[table]
+    return staged.where(F.col("_rule").isNull()).select(*BANKING_SPECS[table].column_names)

@@ -55,3 +55,116 @@ def load_run_metrics(spark: SparkSession, source_dir: str, load_ts: _dt.datetime
     warehouse, run_dir = fresh_warehouse(spark, "full_reload")
     run_load(spark, all_sources(spark, source_dir), warehouse, load_ts, run_dir=run_dir)
     return warehouse.read(METRICS_TABLE)
+
+
+# ------------------------------------------------------------ table operations
+
+def _file_day(column: str = "source_file"):
+    """The day of a daily file, from its ``dt=YYYY-MM-DD`` folder."""
+    return F.regexp_extract(F.col(column), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+
+
+def append_rows(
+    spark: SparkSession,
+    source_dir: str,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    split_day: _dt.date = _dt.date(2025, 2, 14),
+) -> DataFrame:
+    """Append two batches of mapped transaction rows (files up to ``split_day``, then
+    the rest, its columns in another order) to an empty table, by column name.
+
+    The batches carry no audit columns, so both take the table default, the load
+    time.  No de-duplication: the table ends as the union of both batches.
+    """
+    warehouse, _ = fresh_warehouse(spark, "append_rows")
+    raw = raw_transactions(spark, source_dir)
+    mapped = banking.map_transactions(raw, keep=("source_file",))
+    day = _file_day()
+    first = mapped.where(day <= F.lit(split_day)).drop("source_file")
+    second = mapped.where(~(day <= F.lit(split_day)) | day.isNull()).drop("source_file")
+    second = second.select(*reversed(second.columns))
+    warehouse.create("transactions")
+    defaults = {"created_at": load_ts, "updated_at": load_ts}
+    warehouse.append("transactions", first, defaults)
+    warehouse.append("transactions", second, defaults)
+    return warehouse.read("transactions")
+
+
+def reload_table(
+    spark: SparkSession,
+    source_dir: str,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    earlier_day: _dt.date = _dt.date(2025, 1, 31),
+) -> DataFrame:
+    """Reload the customers table twice over an earlier load; the table ends holding
+    exactly the new rows, with its definition unchanged.
+
+    The earlier contents are a load of the files up to ``earlier_day``.  The
+    second reload reads its rows back from the target itself, which the warehouse
+    stages before overwriting.
+    """
+    from ledgerloom.plans.load import Sources
+
+    warehouse, run_dir = fresh_warehouse(spark, "reload_table")
+    raw = raw_transactions(spark, source_dir)
+    earlier = Sources(transactions_raw=raw.where(_file_day() <= F.lit(earlier_day)))
+    run_load(spark, earlier, warehouse, load_ts, ["customers"], run_dir=f"{run_dir}/earlier")
+    result = run_load(spark, Sources(transactions_raw=raw), warehouse, load_ts, ["customers"],
+                      run_dir=f"{run_dir}/first")
+    rows = result.staged["customers"].where(F.col("_rule").isNull())
+    warehouse.reload("customers", rows, defaults={"created_at": load_ts, "updated_at": load_ts})
+    warehouse.reload("customers", warehouse.read("customers"))
+    return warehouse.read("customers")
+
+
+def reload_with_cascade(
+    spark: SparkSession,
+    source_dir: str,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    cascade: bool = True,
+) -> DataFrame:
+    """Reload customers alone over a loaded warehouse; with ``cascade`` the
+    transactions referring to it are emptied (not refilled), without it the
+    reload is refused and nothing changes.  One row count per table."""
+    warehouse, run_dir = fresh_warehouse(spark, "reload_with_cascade")
+    result = run_load(spark, all_sources(spark, source_dir), warehouse, load_ts,
+                      ["customers", "transactions"], run_dir=run_dir)
+    rows = result.staged["customers"].where(F.col("_rule").isNull())
+    try:
+        warehouse.reload_cascade("customers", rows, cascade=cascade,
+                                 defaults={"created_at": load_ts, "updated_at": load_ts})
+    except CascadeRefused:
+        pass
+    counts = [
+        warehouse.read(t).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(t).alias("table_name"), "row_count")
+        for t in ("customers", "transactions")
+    ]
+    return counts[0].unionByName(counts[1])
+
+
+def delete_with_cascade(
+    spark: SparkSession,
+    source_dir: str,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    born_before: _dt.date = _dt.date(1900, 1, 1),
+) -> DataFrame:
+    """Delete customers born before ``born_before`` and every transaction of theirs.
+
+    Both tables are rewritten without the deleted rows; the deleted rows' keys
+    are returned per table.
+    """
+    warehouse, run_dir = fresh_warehouse(spark, "delete_with_cascade")
+    run_load(spark, all_sources(spark, source_dir), warehouse, load_ts,
+             ["customers", "transactions"], run_dir=run_dir)
+    doomed = warehouse.read("customers").where(F.col("birth_date") < F.lit(born_before))
+    deleted = warehouse.delete_cascade("customers", doomed)
+    parts = [
+        deleted[t].select(F.lit(t).alias("table_name"), F.col(k).alias("row_key"))
+        for t, k in (("customers", "customer_id"), ("transactions", "transaction_id"))
+        if t in deleted
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

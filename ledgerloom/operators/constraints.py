@@ -123,3 +123,45 @@ def check_age(
 def check_max_year(df: DataFrame, column: str, max_year: int) -> DataFrame:
     """Rows whose date lies after the cut-off year; NULL passes."""
     return df.where(F.year(_q(column)) > max_year)
+
+
+# A CSV field: a quoted field with doubled inner quotes, or unquoted text.
+_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+
+
+def csv_fields(line: Column) -> Column:
+    """Split one CSV line into its field texts, honouring quotes (RFC 4180)."""
+    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+
+    def unquote(f: Column) -> Column:
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        inner = F.substring(f, F.lit(2), F.length(f) - 2)
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+
+    return F.transform(raw, unquote)
+
+
+def check_header(
+    lines: DataFrame,
+    expected: Sequence[str],
+    file_col: str = "source_file",
+    line_number_col: str = "line_number",
+    line_col: str = "line",
+) -> DataFrame:
+    """Header problems per file: expected names it lacks and names it should not have.
+
+    ``lines`` holds one row per text line of each file.  Only line 1 of each file
+    is read; names are compared exactly and order does not matter.  Output:
+    (file, column_name, problem) with problem ``missing`` or ``unexpected``.
+    """
+    wanted = F.array(*[F.lit(n) for n in expected])
+    headers = lines.where(F.col(line_number_col) == 1).select(
+        F.col(file_col).alias(file_col), csv_fields(F.col(line_col)).alias("names")
+    )
+    missing = headers.select(
+        file_col, F.explode(F.array_except(wanted, F.col("names"))).alias("column_name"),
+    ).withColumn("problem", F.lit("missing"))
+    unexpected = headers.select(
+        file_col, F.explode(F.array_except(F.col("names"), wanted)).alias("column_name"),
+    ).withColumn("problem", F.lit("unexpected"))
+    return missing.unionByName(unexpected)

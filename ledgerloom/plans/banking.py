@@ -153,8 +153,11 @@ def customer_candidates(raw: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- campaign
 
-def map_campaign(src: DataFrame) -> DataFrame:
-    """Source campaign rows to the warehouse columns: balance parsed, years derived, renamed."""
+def map_campaign(src: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Source campaign rows to the warehouse columns: balance parsed, years derived, renamed.
+
+    ``keep`` names extra columns to carry along unchanged, after the mapped ones.
+    """
     renamed = rename_to_warehouse(src)
     converted = renamed.withColumns(
         {
@@ -162,7 +165,7 @@ def map_campaign(src: DataFrame) -> DataFrame:
             "duration_in_year": divide_and_round("duration", DAYS_PER_YEAR, "half_up"),
         }
     )
-    return cast_to_spec(converted, MARKETING_CAMPAIGN_DEPOSIT)
+    return cast_to_spec(converted, MARKETING_CAMPAIGN_DEPOSIT, extra=keep)
 
 
 def cast_to_spec(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -3,6 +3,8 @@
 from ledgerloom.sources.csv import (
     SOURCE_HEADER,
     all_text_schema,
+    file_row_counts,
+    relative_path,
     read_csv,
     read_csv_drop_malformed,
     read_csv_parts,
@@ -17,6 +19,8 @@ __all__ = [
     "JdbcSource",
     "SourceConfig",
     "all_text_schema",
+    "file_row_counts",
+    "relative_path",
     "extract",
     "read_csv",
     "read_csv_drop_malformed",

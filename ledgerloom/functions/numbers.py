@@ -11,7 +11,9 @@ from ledgerloom.functions._util import as_col
 # spaces only.  ASCII digits only.
 _DECIMAL_WITH_EXPONENT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # The special spellings of not-a-number and infinity, in any case.
-_SPECIAL_FLOAT = r"^ *[+-]?(?i:nan|inf|infinity) *\z"
+_NAN = r"^ *[+-]?(?i:nan) *\z"
+_POSITIVE_INF = r"^ *[+]?(?i:inf|infinity) *\z"
+_NEGATIVE_INF = r"^ *-(?i:inf|infinity) *\z"
 # A plain decimal number (no exponent): sign, integer digits, fraction digits.
 _PLAIN_DECIMAL = r"^ *([+-]?)([0-9]*)(?:\.([0-9]*))? *\z"
 
@@ -28,8 +30,12 @@ def text_to_double(c: Column | str) -> Column:
     Java-only forms such as ``1.5d`` or hex floats -- gives NULL.
     """
     col = as_col(c)
-    ok = col.rlike(_DECIMAL_WITH_EXPONENT) | col.rlike(_SPECIAL_FLOAT)
-    return F.when(ok, F.trim(col).try_cast("double"))
+    return (
+        F.when(col.rlike(_DECIMAL_WITH_EXPONENT), F.trim(col).try_cast("double"))
+        .when(col.rlike(_NAN), F.lit(float("nan")))
+        .when(col.rlike(_POSITIVE_INF), F.lit(float("inf")))
+        .when(col.rlike(_NEGATIVE_INF), F.lit(float("-inf")))
+    )
 
 
 def _plain_decimal_parts(col: Column) -> tuple[Column, Column, Column, Column]:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -228,7 +229,8 @@ def run_load(
         raise ValueError("mode must be 'quarantine' or 'fail'")
     order = load_order(warehouse.specs, list(tables) if tables else None)
     metrics = {t: TableMetrics(t) for t in order}
-    staging_root = f"{(run_dir or warehouse.staging_root).rstrip('/')}/validated"
+    run_dir = run_dir or f"{warehouse.staging_root}/run-{uuid.uuid4().hex[:12]}"
+    staging_root = f"{run_dir.rstrip('/')}/validated"
     audit = {"created_at": load_ts, "updated_at": load_ts}
     current = order[0]
     try:

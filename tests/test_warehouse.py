@@ -103,9 +103,9 @@ def test_full_load_counts_add_up_and_rerun_is_identical(spark, warehouse, sf_tin
         assert m.status == "loaded"
         assert m.rows_extracted == m.rows_loaded + m.rows_rejected + m.duplicates_removed
         assert warehouse.read(m.table_name).count() == m.rows_loaded
-    first = {t: sorted(map(tuple, warehouse.read(t).collect()), key=repr) for t in BANKING_SPECS}
+    first = {t: sorted(map(repr, warehouse.read(t).collect())) for t in BANKING_SPECS}
     run_load(spark, all_sources(spark, sf_tiny), warehouse, TS)
-    second = {t: sorted(map(tuple, warehouse.read(t).collect()), key=repr) for t in BANKING_SPECS}
+    second = {t: sorted(map(repr, warehouse.read(t).collect())) for t in BANKING_SPECS}
     assert first == second
     keys = warehouse.read("transactions").groupBy("transaction_id").count().where("count > 1").count()
     assert keys == 0

@@ -651,3 +651,26 @@ BY_QUERY = {
     "summary_statistics": SUMMARY_STATISTICS_SQL,
     "quality_scorecard": QUALITY_SCORECARD_SQL,
 }
+
+CHECK_SOURCE_HEADER_SQL = """
+WITH expected(name) AS (VALUES ('TransactionID'), ('CustomerID'), ('CustomerDOB'), ('CustGender'),
+       ('CustLocation'), ('CustAccountBalance'), ('TransactionDate'), ('TransactionTime'), ('TransactionAmount (INR)')),
+fields AS (
+  SELECT source_file, f.pos AS pos, f.field AS field
+  FROM bank_txn_lines,
+       LATERAL (SELECT generate_subscripts(string_split(line, ','), 1) AS pos,
+                       unnest(string_split(line, ',')) AS field) f
+  WHERE line_number = 1),
+names AS (
+  SELECT DISTINCT source_file,
+    CASE WHEN field LIKE '"%"' AND length(field) >= 2 THEN replace(field[2:-2], '""', '"') ELSE field END AS name
+  FROM fields),
+files AS (SELECT DISTINCT source_file FROM bank_txn_lines WHERE line_number = 1)
+SELECT files.source_file, expected.name AS column_name, 'missing' AS problem
+FROM files CROSS JOIN expected
+WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.source_file = files.source_file AND n.name = expected.name)
+UNION ALL
+SELECT source_file, name, 'unexpected' FROM names WHERE name NOT IN (SELECT name FROM expected)
+"""
+
+BY_QUERY["check_source_header"] = CHECK_SOURCE_HEADER_SQL

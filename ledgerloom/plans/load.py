@@ -152,7 +152,9 @@ def classify_table(
         else:
             parents[parent] = p.where(F.col(RULE_COL).isNull())
     data = rows.select(*spec.column_names, ROWS_COL)
-    return classify(data, spec, parents=parents, missing_parents=missing)
+    # Customers come out of a per-customer aggregation: one row per key.
+    keys_unique = table == "customers"
+    return classify(data, spec, parents=parents, missing_parents=missing, keys_unique=keys_unique)
 
 
 def _metric_aggs() -> list:
@@ -181,11 +183,16 @@ def stage_tables(
         sources = Sources(persisted, sources.campaign, sources.marital_status, sources.education_status)
     try:
         for table in tables:
-            rows = candidates(table, sources)
-            classified = classify_table(table, rows, staged)
-            obs = Observation(f"validate_{table}")
-            path = f"{staging_root}/{table}"
-            classified.observe(obs, *_metric_aggs()).write.parquet(path)
+            # Every rule reads the candidates, so they are computed once and kept
+            # (memory, spilling to disk) until the classified rows are staged.
+            rows = candidates(table, sources).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                classified = classify_table(table, rows, staged)
+                obs = Observation(f"validate_{table}")
+                path = f"{staging_root}/{table}"
+                classified.observe(obs, *_metric_aggs()).write.parquet(path)
+            finally:
+                rows.unpersist()
             staged[table] = spark.read.parquet(path)
             if metrics is not None:
                 m = obs.get

@@ -39,6 +39,7 @@ def classify(
     spec: TableSpec,
     parents: Mapping[str, DataFrame] | None = None,
     missing_parents: Mapping[str, DataFrame] | None = None,
+    keys_unique: bool = False,
 ) -> DataFrame:
     """Add ``_rule`` to every row of ``df`` (which holds the spec's columns).
 
@@ -54,11 +55,14 @@ def classify(
     out = df
 
     # repeated_key: keys carried by more than one row.
-    repeated = (
-        df.where(_not_null(key)).groupBy(*[_q(k) for k in key]).agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > 1).select(*[_q(k) for k in key], F.lit(True).alias("__repeated"))
-    )
-    out = out.join(broadcast_if_small(repeated), on=key, how="left")
+    if keys_unique:
+        out = out.withColumn("__repeated", F.lit(False))
+    else:
+        repeated = (
+            df.where(_not_null(key)).groupBy(*[_q(k) for k in key]).agg(F.count(F.lit(1)).alias("__n"))
+            .where(F.col("__n") > 1).select(*[_q(k) for k in key], F.lit(True).alias("__repeated"))
+        )
+        out = out.join(broadcast_if_small(repeated), on=key, how="left")
 
     # unique_value: a non-NULL value already owned by a row with a smaller key.
     unique_flags = []

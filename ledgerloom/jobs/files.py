@@ -24,3 +24,10 @@ def part_file_row_counts(spark: SparkSession, landing_root: str, pattern: str =
     """
     df = read_csv_parts(spark, landing_root, pattern)
     return file_row_counts(df, landing_root)
+
+
+def read_transaction_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed part files' data lines mapped to the nine source columns by each file's header."""
+    from ledgerloom.sources.csv_lines import parse_lines_by_header
+
+    return parse_lines_by_header(read_table(spark, source_dir, RAW_LINES), SOURCE_HEADER)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import format_hhmmss_time, is_valid_time_of_day, parse_day_first_date, text_to_double
+from ledgerloom.functions import format_hhmmss_time, is_valid_time_of_day
 from ledgerloom.jobs._io import (
     built_table,
     campaign_source,
@@ -24,6 +24,7 @@ from ledgerloom.jobs._io import (
 from ledgerloom.operators import constraints
 from ledgerloom.operators.dedup import count_copies
 from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.profiling import missing_value_report
 from ledgerloom.plans import banking
 from ledgerloom.plans.load import quarantine_frame
 from ledgerloom.plans.specs import BANKING_SPECS, TRANSACTIONS
@@ -140,24 +141,15 @@ def check_time_format(spark: SparkSession, source_dir: str) -> DataFrame:
     return formatted.where(~is_valid_time_of_day("formatted")).select("raw_text", "formatted", "row_count")
 
 
-def balance_problem(text: Column) -> Column:
-    """Why raw balance text fails: unparseable, nan or negative (NULL when it passes)."""
-    value = text_to_double(text)
-    return (
-        F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit("unparseable"))
-        .when(F.isnan(value), F.lit("nan"))
-        .when(value < 0, F.lit("negative"))
-    )
-
-
 def check_balance_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw balances that are negative, NaN or not numbers, judged from the text."""
+    """Raw balances that are negative, NaN or not numbers, judged from the text.
+
+    Texts are grouped first, so each distinct text is judged once.
+    """
     raw = raw_transactions(spark, source_dir).where(F.col("cust_account_balance").isNotNull())
     counts = raw.groupBy(F.col("cust_account_balance").alias("raw_text")).agg(
         F.count(F.lit(1)).alias("row_count"))
-    judged = counts.withColumn("problem", balance_problem(F.col("raw_text")))
-    return judged.where(F.col("problem").isNotNull()).select("raw_text", "problem", "row_count")
+    return constraints.check_range(counts, "raw_text", lo=0).select("raw_text", "problem", "row_count")
 
 
 def check_customer_age(
@@ -200,12 +192,7 @@ def _future_dates(raw: DataFrame, customers: DataFrame, max_year: int) -> DataFr
 def missing_customer_fields_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded customers lacking a location or an account balance, and which."""
     customers = built_table(spark, source_dir, "customers", "missing_customer_fields")
-    names = F.array(
-        F.when(F.col("location").isNull(), F.lit("location")),
-        F.when(F.col("account_balance").isNull(), F.lit("account_balance")),
-    )
-    listed = customers.select("customer_id", F.filter(names, lambda x: x.isNotNull()).alias("missing_fields"))
-    return listed.where(F.size("missing_fields") > 0)
+    return missing_value_report(customers, ["customer_id"], ["location", "account_balance"])
 
 
 # ------------------------------------------------------- repeats and conflicts

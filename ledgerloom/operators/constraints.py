@@ -165,3 +165,38 @@ def check_header(
         file_col, F.explode(F.array_except(F.col("names"), wanted)).alias("column_name"),
     ).withColumn("problem", F.lit("unexpected"))
     return missing.unionByName(unexpected)
+
+
+def range_problem(
+    text: Column,
+    lo: float | None = None,
+    hi: float | None = None,
+) -> Column:
+    """Why raw number text fails a range rule, judged from the text itself.
+
+    ``unparseable`` when it is not a number, ``nan`` for not-a-number, ``negative``
+    or ``below`` under ``lo`` (``negative`` when ``lo`` is 0), ``above`` over ``hi``;
+    NULL text and values in range give NULL.  Casting first would hide the
+    unparseable kind, hence the text input.
+    """
+    from ledgerloom.functions.numbers import text_to_double
+
+    value = text_to_double(text)
+    out = (
+        F.when(text.isNull(), F.lit(None).cast("string"))
+        .when(value.isNull(), F.lit("unparseable"))
+        .when(F.isnan(value), F.lit("nan"))
+    )
+    if lo is not None:
+        out = out.when(value < F.lit(lo), F.lit("negative" if lo == 0 else "below"))
+    if hi is not None:
+        out = out.when(value > F.lit(hi), F.lit("above"))
+    return out
+
+
+def check_range(
+    df: DataFrame, column: str, lo: float | None = None, hi: float | None = None, problem_col: str = "problem"
+) -> DataFrame:
+    """Rows whose raw number text is unparseable, NaN or outside ``[lo, hi]``, with the problem."""
+    judged = df.withColumn(problem_col, range_problem(_q(column), lo, hi))
+    return judged.where(F.col(problem_col).isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,3 +101,36 @@ def add_audit_columns(
             value = stamp
         out = out.withColumn(name, value)
     return out
+
+
+@dataclass(frozen=True)
+class MappingRules:
+    """One table's column rules, applied in a fixed order by :func:`apply_mapping`.
+
+    ``renames`` (old -> new name), then ``derived`` (new column -> expression over
+    the renamed frame), then ``conversions`` (column -> type name or callable),
+    then the final ``columns`` selection, then ``clean`` (column -> callable).
+    """
+
+    renames: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    conversions: Mapping[str, str | Callable[[Column], Column]] = field(default_factory=dict)
+    columns: Sequence[str] | None = None
+    clean: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+
+
+def apply_mapping(df: DataFrame, rules: MappingRules) -> DataFrame:
+    """Run a table's rules as a chain of projections (Spark collapses them into one).
+
+    No step shuffles; the row count never changes.
+    """
+    out = rename_columns(df, rules.renames)
+    if rules.derived:
+        out = out.withColumns({name: make() for name, make in rules.derived.items()})
+    if rules.conversions:
+        out = cast_columns(out, rules.conversions)
+    if rules.columns is not None:
+        out = select_columns(out, rules.columns)
+    if rules.clean:
+        out = cast_columns(out, rules.clean)
+    return out

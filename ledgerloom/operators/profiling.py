@@ -216,3 +216,13 @@ def approx_percentiles(
         for j, p in enumerate(percentages)
     ]
     return one.select(F.inline(F.array(*rows)))
+
+
+def missing_value_report(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], out_col: str = "missing_fields"
+) -> DataFrame:
+    """Rows with a NULL in any of ``columns``: the ``keys`` and the names of the NULL
+    columns, in the order given.  Empty text and NaN are values, not NULLs."""
+    names = F.array(*[F.when(_q(c).isNull(), F.lit(c)) for c in columns])
+    listed = df.select(*[_q(k) for k in keys], F.filter(names, lambda x: x.isNotNull()).alias(out_col))
+    return listed.where(F.size(out_col) > 0)

@@ -20,7 +20,7 @@ from ledgerloom.functions import (
     text_to_double,
 )
 from ledgerloom.operators.dedup import count_copies, latest_per_key
-from ledgerloom.operators.mapping import rename_columns
+from ledgerloom.operators.mapping import MappingRules, apply_mapping, rename_columns
 from ledgerloom.plans.specs import (
     CUSTOMERS,
     EDUCATION_STATUS,
@@ -153,19 +153,28 @@ def customer_candidates(raw: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- campaign
 
+CAMPAIGN_RULES = MappingRules(
+    renames=WAREHOUSE_RENAMES,
+    derived={"duration_in_year": lambda: divide_and_round("duration", DAYS_PER_YEAR, "half_up")},
+    conversions={
+        "balance": parse_currency_int,
+        **{c: t for c, t in MARKETING_CAMPAIGN_DEPOSIT.columns if c not in ("balance", "duration_in_year")},
+    },
+)
+
+
 def map_campaign(src: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Source campaign rows to the warehouse columns: balance parsed, years derived, renamed.
 
     ``keep`` names extra columns to carry along unchanged, after the mapped ones.
     """
-    renamed = rename_to_warehouse(src)
-    converted = renamed.withColumns(
-        {
-            "balance": parse_currency_int("balance"),
-            "duration_in_year": divide_and_round("duration", DAYS_PER_YEAR, "half_up"),
-        }
+    rules = MappingRules(
+        renames=CAMPAIGN_RULES.renames,
+        derived=CAMPAIGN_RULES.derived,
+        conversions=CAMPAIGN_RULES.conversions,
+        columns=[*MARKETING_CAMPAIGN_DEPOSIT.column_names, *keep],
     )
-    return cast_to_spec(converted, MARKETING_CAMPAIGN_DEPOSIT, extra=keep)
+    return apply_mapping(src, rules)
 
 
 def cast_to_spec(df: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -29,7 +29,7 @@ from ledgerloom.plans import banking
 from ledgerloom.plans.load import quarantine_frame
 from ledgerloom.plans.specs import BANKING_SPECS, TRANSACTIONS
 from ledgerloom.plans.validation import RULE_COL
-from ledgerloom.settings import new_run_dir
+from ledgerloom.settings import materialize, new_run_dir
 
 LOOKUPS = (("marital_status", "marital_id"), ("education_status", "education_id"))
 
@@ -200,7 +200,8 @@ def missing_customer_fields_report(spark: SparkSession, source_dir: str) -> Data
 def dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct mapped transaction rows, their copy counts, and whether their id conflicts."""
     mapped = banking.map_transactions(raw_transactions(spark, source_dir))
-    versions = count_copies(mapped, TRANSACTIONS.column_names, "copies")
+    # Read twice below (size check of the conflicting ids, then the join): computed once.
+    versions = materialize(count_copies(mapped, TRANSACTIONS.column_names, "copies"))
     conflicting = (
         versions.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("__v"))

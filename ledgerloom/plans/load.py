@@ -167,6 +167,19 @@ def _metric_aggs() -> list:
     ]
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores over all cores.
+
+    A small input can arrive as one or two splits, which would leave every later
+    per-row step to one or two tasks.  A large input already has many splits and
+    is returned unchanged: repartitioning it would shuffle all of it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stage_tables(
     spark: SparkSession,
     sources: Sources,
@@ -179,7 +192,7 @@ def stage_tables(
     raw = sources.transactions_raw
     persisted = None
     if raw is not None and {"customers", "transactions"} & set(tables):
-        persisted = raw.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted = spread_small_input(raw).persist(StorageLevel.MEMORY_AND_DISK)
         sources = Sources(persisted, sources.campaign, sources.marital_status, sources.education_status)
     try:
         for table in tables:

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.functions._util import ntz_literal
+
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by exact name in one projection.
@@ -92,7 +94,7 @@ def add_audit_columns(
     frame's own values are kept and only NULLs (or absent columns) take
     ``load_ts``.
     """
-    stamp = F.lit(load_ts).cast("timestamp_ntz")
+    stamp = ntz_literal(load_ts)
     out = df
     for name in AUDIT_COLUMNS:
         if keep_source and name in df.columns:

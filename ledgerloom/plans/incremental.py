@@ -23,6 +23,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions._util import ntz_literal
 from ledgerloom.operators.dedup import latest_unambiguous_version
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.plans import banking
@@ -41,7 +42,7 @@ def latest_changes(changes: DataFrame, since: _dt.datetime, fall_back: bool = Fa
 
     The filter is on the bare column, so it is pushed into the Parquet scan.
     """
-    recent = changes.where(F.col(VERSION) >= F.lit(since).cast("timestamp_ntz"))
+    recent = changes.where(F.col(VERSION) >= ntz_literal(since))
     payload = [c for c in changes.columns if c not in (KEY, VERSION)]
     chosen = latest_unambiguous_version(recent, KEY, VERSION, payload, fall_back=fall_back)
     return chosen.select(*changes.columns)
@@ -105,9 +106,9 @@ def append_new_keys(
 
 
 def record_since(spark: SparkSession, warehouse: Warehouse, changes: DataFrame, since: _dt.datetime) -> None:
-    newest = changes.where(F.col(VERSION) >= F.lit(since).cast("timestamp_ntz")).agg(
+    newest = changes.where(F.col(VERSION) >= ntz_literal(since)).agg(
         F.max(VERSION).alias("next_since"))
-    state = newest.select(F.coalesce("next_since", F.lit(since).cast("timestamp_ntz")).alias("next_since"))
+    state = newest.select(F.coalesce("next_since", ntz_literal(since)).alias("next_since"))
     state.write.mode("overwrite").parquet(warehouse.path(STATE_TABLE))
 
 

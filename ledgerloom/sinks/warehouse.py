@@ -15,8 +15,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ledgerloom.functions._util import ntz_literal
 from ledgerloom.plans.specs import TableSpec, children_of
 from ledgerloom.sources.jdbc import JdbcSource
 
@@ -88,6 +90,8 @@ class Warehouse:
         for field in spec.schema.fields:
             if field.name in df.columns:
                 c = F.col(f"`{field.name}`")
+            elif isinstance(field.dataType, T.TimestampNTZType):
+                c = ntz_literal(defaults.get(field.name))
             else:
                 c = F.lit(defaults.get(field.name))
             cols.append(c.cast(field.dataType).alias(field.name))

@@ -674,3 +674,21 @@ SELECT source_file, name, 'unexpected' FROM names WHERE name NOT IN (SELECT name
 """
 
 BY_QUERY["check_source_header"] = CHECK_SOURCE_HEADER_SQL
+
+DAILY_TRANSACTION_TOTALS_SQL = f"""
+SELECT transaction_date, count(*) AS transactions, count(DISTINCT customer_id) AS customers,
+       sum(CASE WHEN isfinite(transaction_amount) THEN transaction_amount END) AS total_amount
+FROM ({TXN_CLASSIFIED}) WHERE rule IS NULL GROUP BY 1
+"""
+
+CAMPAIGN_SUBSCRIPTION_RATES_SQL = f"""
+SELECT m.value AS marital_status, e.value AS education_status, count(*) AS contacts,
+       count_if(c.subscribed_deposit) AS subscribed, count_if(c.subscribed_deposit) / count(*) AS subscription_rate
+FROM ({CAMPAIGN_KEPT}) c
+LEFT JOIN ({lookup_kept('marital_status_src', 'marital_id')}) m ON c.marital_id = m.marital_id
+LEFT JOIN ({lookup_kept('education_status_src', 'education_id')}) e ON c.education_id = e.education_id
+GROUP BY 1, 2
+"""
+
+BY_QUERY["daily_transaction_totals"] = DAILY_TRANSACTION_TOTALS_SQL
+BY_QUERY["campaign_subscription_rates"] = CAMPAIGN_SUBSCRIPTION_RATES_SQL

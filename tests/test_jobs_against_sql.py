@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerloom.jobs import checks, conversions, incremental, loads, profiles
+from ledgerloom.jobs import checks, conversions, files, incremental, loads, profiles, reports
 from ledgerloom.jobs.duckdb_sql import BY_QUERY
 from tests.compare import assert_same_rows
 
@@ -56,6 +56,9 @@ JOBS = {
     "cleaned_transaction_ranges": profiles.cleaned_transaction_ranges,
     "summary_statistics": profiles.summary_statistics,
     "quality_scorecard": checks.quality_scorecard,
+    "check_source_header": files.check_source_header,
+    "daily_transaction_totals": reports.daily_transaction_totals,
+    "campaign_subscription_rates": reports.campaign_subscription_rates,
 }
 
 

@@ -113,6 +113,10 @@ def check_text_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text longer than the warehouse column limits, trailing spaces not counted."""
     raw = raw_transactions(spark, source_dir)
     customers = banking.map_customer_attributes(banking.latest_customer_rows(raw))
+    return _text_lengths(spark, source_dir, customers)
+
+
+def _text_lengths(spark: SparkSession, source_dir: str, customers: DataFrame) -> DataFrame:
     campaign = banking.map_campaign(campaign_source(spark, source_dir))
     lookups = _lookup_sources(spark, source_dir)
     parts = [
@@ -284,10 +288,13 @@ def preload_validation_quarantine(spark: SparkSession, source_dir: str, mode: st
 def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Findings and affected rows per (check, table) across every check, default parameters.
 
-    The customers table the age and date checks need is built once and shared.
+    The customers table is built once: its staged rows serve the length check
+    (every chosen row) and the age and date checks (the rows a load keeps).
     """
     raw = raw_transactions(spark, source_dir)
-    customers = built_table(spark, source_dir, "customers", "quality_scorecard")
+    staged = staged_tables(spark, source_dir, ["customers"], "quality_scorecard")["customers"]
+    chosen = staged.where(F.col("customer_id").isNotNull())
+    customers = staged.where(F.col(RULE_COL).isNull()).select(*BANKING_SPECS["customers"].column_names)
 
     def counted(name: str, df: DataFrame, table: Column | str, rows: Column | None) -> DataFrame:
         table_col = F.lit(table) if isinstance(table, str) else table
@@ -302,7 +309,7 @@ def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         counted("check_unique_values", check_unique_values(spark, source_dir), F.col("table_name"), None),
         counted("check_foreign_keys", check_foreign_keys(spark, source_dir), "marketing_campaign_deposit", None),
         counted("check_gender_domain", check_gender_domain(spark, source_dir), "bank_txn_raw", F.col("row_count")),
-        counted("check_text_lengths", check_text_lengths(spark, source_dir), F.col("table_name"), None),
+        counted("check_text_lengths", _text_lengths(spark, source_dir, chosen), F.col("table_name"), None),
         counted("check_time_format", check_time_format(spark, source_dir), "bank_txn_raw", F.col("row_count")),
         counted("check_balance_range", check_balance_range(spark, source_dir), "bank_txn_raw", F.col("row_count")),
         counted("check_customer_age", _customer_age(customers, _dt.date(2025, 12, 31), 18, 100), "customers", None),

@@ -19,6 +19,7 @@ window, no collected group.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,21 @@ from ledgerloom.operators.dedup import latest_unambiguous_version
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.plans import banking
 from ledgerloom.plans.specs import MARKETING_CAMPAIGN_DEPOSIT
-from ledgerloom.plans.validation import RULE_COL, classify
+from ledgerloom.plans.validation import RULE_COL, classify, quarantine_rows
 from ledgerloom.sinks.warehouse import Warehouse
 
 KEY = "loan_data_id"
 VERSION = "updated_at"
 TABLE = MARKETING_CAMPAIGN_DEPOSIT.name
 STATE_TABLE = "_state_campaign_since"
+QUARANTINE_TABLE = "quarantine_changes"
+
+
+def _quarantine(warehouse: Warehouse, classified: DataFrame, load_ts: _dt.datetime) -> None:
+    """Append the change rows that break the table rules, with the rule, to a quarantine table."""
+    rows = quarantine_rows(classified, MARKETING_CAMPAIGN_DEPOSIT).withColumn(
+        "quarantined_at", ntz_literal(load_ts))
+    rows.write.mode("append").parquet(warehouse.path(QUARANTINE_TABLE))
 
 
 def latest_changes(changes: DataFrame, since: _dt.datetime, fall_back: bool = False) -> DataFrame:
@@ -96,10 +105,11 @@ def append_new_keys(
     target = warehouse.read(TABLE)
     rows = banking.map_campaign(new_key_rows(changes, target, since))
     classified = classify_campaign(rows, warehouse)
-    kept = classified.where(F.col(RULE_COL).isNull()).drop(RULE_COL)
+    classified.write.parquet(staging)
+    staged_all = spark.read.parquet(staging)
+    _quarantine(warehouse, staged_all, load_ts)
+    staged = staged_all.where(F.col(RULE_COL).isNull()).drop(RULE_COL)
     audit = {"created_at": load_ts, "updated_at": load_ts}
-    kept.write.parquet(staging)
-    staged = spark.read.parquet(staging)
     warehouse.append(TABLE, staged, audit)
     record_since(spark, warehouse, changes, since)
     return warehouse.conform(TABLE, staged, audit)
@@ -129,12 +139,18 @@ def merge_changes(
     """Insert new keys and replace changed keys by their newest applicable version.
 
     Chosen versions that break the table rules are not applied (the key keeps
-    its current row).  The merged table is staged, then reloaded into place, so
-    a failure midway leaves the old table intact.
+    its current row) and go to the ``quarantine_changes`` table with the rule.
+    The merged table is staged, then reloaded into place; a failure before the
+    reload leaves the old table untouched, and the staged copy survives a
+    failure during it.
     """
     target = warehouse.read(TABLE)
     chosen = latest_changes(changes, since).withColumn(KEY, F.col(KEY).cast("bigint"))
     classified = classify_campaign(banking.map_campaign(chosen), warehouse)
+    staging = f"{warehouse.staging_root}/merge-{uuid.uuid4().hex[:12]}"
+    classified.write.parquet(staging)
+    classified = spark.read.parquet(staging)
+    _quarantine(warehouse, classified, load_ts)
     applied = classified.where(F.col(RULE_COL).isNull()).drop(RULE_COL)
     audit = {"created_at": load_ts, "updated_at": load_ts}
     applied = warehouse.conform(TABLE, applied, audit)

@@ -49,3 +49,18 @@ def test_changes_before_since_are_ignored(spark, sf_small):
     far_future = dt.datetime(2100, 1, 1)
     assert incremental.new_key_rows(changes, warehouse.read(incremental.TABLE), far_future).count() == 0
     assert incremental.changed_rows(changes, warehouse.read(incremental.TABLE), far_future).count() == 0
+
+
+def test_rejected_changes_are_quarantined(spark, sf_small):
+    warehouse, run_dir = loaded(spark, sf_small)
+    changes = campaign_changes(spark, sf_small)
+    incremental.merge_changes(spark, warehouse, changes, SINCE, TS)
+    quarantined = warehouse.read(incremental.QUARANTINE_TABLE)
+    assert quarantined.columns == ["table_name", "row_key", "rule", "row", "quarantined_at"]
+    assert quarantined.where(~F.col("rule").isin("length", "foreign_key", "null_key", "repeated_key")).count() == 0
+    applied = warehouse.read(incremental.TABLE).select("loan_data_id")
+    rejected_keys = quarantined.select(F.col("row_key").cast("bigint").alias("loan_data_id"))
+    chosen = incremental.latest_changes(changes, SINCE).select(F.col("loan_data_id").cast("bigint"))
+    # A rejected change never replaces the row the table had.
+    assert rejected_keys.join(chosen, "loan_data_id").count() == rejected_keys.count()
+    assert applied.count() == applied.distinct().count()

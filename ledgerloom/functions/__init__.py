@@ -12,6 +12,7 @@ from ledgerloom.functions.dates import (
     format_date,
     format_hhmmss_time,
     is_valid_time_of_day,
+    ntz_literal,
     parse_day_first_date,
     replace_out_of_range,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "format_hhmmss_time",
     "is_valid_time_of_day",
     "normalize_text",
+    "ntz_literal",
     "parse_currency_int",
     "parse_day_first_date",
     "parse_money_decimal",

@@ -7,22 +7,3 @@ from pyspark.sql import functions as F
 def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
-
-def ntz_literal(value) -> Column:
-    """A ``timestamp_ntz`` literal with exactly the wall-clock time of ``value``.
-
-    ``lit(datetime)`` would make a session-zone timestamp, whose cast to
-    ``timestamp_ntz`` shifts the clock when the Python process and the session
-    disagree on the time zone; going through text never shifts.
-    """
-    import datetime as _dt
-
-    if value is None:
-        return F.lit(None).cast("timestamp_ntz")
-    if isinstance(value, Column):
-        return value.cast("timestamp_ntz")
-    if isinstance(value, _dt.datetime):
-        value = value.replace(tzinfo=None).isoformat(sep=" ")
-    elif isinstance(value, _dt.date):
-        value = value.isoformat()
-    return F.lit(str(value)).cast("timestamp_ntz")

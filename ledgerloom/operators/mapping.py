@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions._util import ntz_literal
+from ledgerloom.functions.dates import ntz_literal
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

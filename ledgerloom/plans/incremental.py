@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions._util import ntz_literal
+from ledgerloom.functions.dates import ntz_literal
 from ledgerloom.operators.dedup import latest_unambiguous_version
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.plans import banking

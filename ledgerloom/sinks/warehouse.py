@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ledgerloom.functions._util import ntz_literal
+from ledgerloom.functions.dates import ntz_literal
 from ledgerloom.plans.specs import TableSpec, children_of
 from ledgerloom.sources.jdbc import JdbcSource
 

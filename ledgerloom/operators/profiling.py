@@ -171,22 +171,25 @@ def summary_stats(df: DataFrame, table_name: str, columns: Sequence[str]) -> Dat
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(column_name, distinct_estimate) for every column, from HyperLogLog++ sketches.
 
-    Sketches are merged across tasks, so memory per task is fixed whatever the
-    data size, and the estimate is deterministic for the same data.  ``rsd`` is
-    the relative standard deviation of the estimate.
+    The columns are unpivoted into (column_name, value) rows and grouped by column
+    name, so each column gets its own sketch in a hash aggregation; sketches
+    merge across tasks, memory per task is fixed whatever the data size, and the
+    estimate is deterministic for the same data.  (One global aggregation holding
+    every column's sketch compiles to a very wide buffer and runs several times
+    slower.)  Columns of different types are compared as text.  ``rsd`` is the
+    relative standard deviation of the estimate.
     """
-    aggs = [
-        F.approx_count_distinct(_q(c), rsd).alias(f"__d{i}") for i, c in enumerate(df.columns)
-    ]
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"__d{i}").cast("double").alias("distinct_estimate"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return one.select(F.inline(F.array(*rows)))
+    types = {f.dataType.simpleString() for f in df.schema.fields}
+    source = df if len(types) == 1 else df.select(*[_q(c).cast("string").alias(c) for c in df.columns])
+    stacked = stack_columns(source, source.columns, "column_name", "value")
+    estimates = stacked.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
+    )
+    # Columns whose values are all NULL still get a row (an estimate of 0).
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(F.broadcast(estimates), on="column_name", how="left").select(
+        "column_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")
+    )
 
 
 def approx_percentiles(

@@ -57,8 +57,15 @@ def latest_changes(changes: DataFrame, since: _dt.datetime, fall_back: bool = Fa
     return chosen.select(*changes.columns)
 
 
-def _target_keys(target: DataFrame) -> DataFrame:
-    return target.select(F.col(KEY).cast("bigint").alias(KEY)).distinct()
+def _existing_keys(chosen: DataFrame, target: DataFrame) -> DataFrame:
+    """Keys of ``chosen`` that the target already has.
+
+    The change keys of a run are broadcast (after a size check) and the target
+    is only scanned and probed, never shuffled; the result is at most as large
+    as the changes.
+    """
+    chosen_keys = broadcast_if_small(chosen.select(KEY).distinct())
+    return target.select(F.col(KEY).cast("bigint").alias(KEY)).join(chosen_keys, on=KEY, how="left_semi")
 
 
 def classify_campaign(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -72,13 +79,14 @@ def classify_campaign(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 def new_key_rows(changes: DataFrame, target: DataFrame, since: _dt.datetime) -> DataFrame:
     """Chosen change rows (source columns) of keys the target does not have."""
     chosen = latest_changes(changes, since).withColumn(KEY, F.col(KEY).cast("bigint"))
-    return chosen.join(_target_keys(target), on=KEY, how="left_anti")
+    existing = broadcast_if_small(_existing_keys(chosen, target))
+    return chosen.join(existing, on=KEY, how="left_anti")
 
 
 def changed_rows(changes: DataFrame, target: DataFrame, since: _dt.datetime) -> DataFrame:
     """Newest version of keys the target already has, mapped, with ``change_updated_at``."""
     chosen = latest_changes(changes, since).withColumn(KEY, F.col(KEY).cast("bigint"))
-    existing = chosen.join(_target_keys(target), on=KEY, how="left_semi")
+    existing = chosen.join(broadcast_if_small(_existing_keys(chosen, target)), on=KEY, how="left_semi")
     mapped = banking.cast_to_spec(
         banking.map_campaign(existing).join(
             existing.select(KEY, F.col(VERSION).alias("change_updated_at")), on=KEY

@@ -65,7 +65,7 @@ def rename_to_warehouse(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- transactions
 
-def transaction_columns(raw: DataFrame | None = None) -> list[Column]:
+def transaction_columns() -> list[Column]:
     """The five mapped transaction columns, as expressions over raw rows."""
     return [
         F.col("transaction_id"),

@@ -60,6 +60,15 @@ class ValidationFailed(RuntimeError):
     """Rows break the warehouse rules and the run is not in quarantine mode."""
 
 
+class TableStepFailed(RuntimeError):
+    """Building or validating one table failed; ``table`` names it."""
+
+    def __init__(self, table: str, cause: Exception):
+        super().__init__(f"{table}: {type(cause).__name__}: {cause}")
+        self.table = table
+        self.cause = cause
+
+
 @dataclass
 class Sources:
     """Raw inputs of a load.  ``transactions_raw`` feeds customers and transactions."""
@@ -198,14 +207,17 @@ def stage_tables(
         for table in tables:
             # Every rule reads the candidates, so they are computed once and kept
             # (memory, spilling to disk) until the classified rows are staged.
-            rows = candidates(table, sources).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                classified = classify_table(table, rows, staged)
-                obs = Observation(f"validate_{table}")
-                path = f"{staging_root}/{table}"
-                classified.observe(obs, *_metric_aggs()).write.parquet(path)
-            finally:
-                rows.unpersist()
+                rows = candidates(table, sources).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    classified = classify_table(table, rows, staged)
+                    obs = Observation(f"validate_{table}")
+                    path = f"{staging_root}/{table}"
+                    classified.observe(obs, *_metric_aggs()).write.parquet(path)
+                finally:
+                    rows.unpersist()
+            except Exception as exc:
+                raise TableStepFailed(table, exc) from exc
             staged[table] = spark.read.parquet(path)
             if metrics is not None:
                 m = obs.get
@@ -276,6 +288,8 @@ def run_load(
             log.info("loaded %s: %s", table, metrics[table])
         return LoadResult([metrics[t] for t in order], staged)
     except Exception as exc:
+        if isinstance(exc, TableStepFailed):
+            current, exc = exc.table, exc.cause
         metrics[current].status = "failed"
         metrics[current].error = f"{type(exc).__name__}: {exc}"
         metrics[current].rows_loaded = 0

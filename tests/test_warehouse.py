@@ -111,3 +111,22 @@ def test_full_load_counts_add_up_and_rerun_is_identical(spark, warehouse, sf_tin
     assert keys == 0
     orphans = warehouse.read("transactions").join(warehouse.read("customers"), "customer_id", "left_anti")
     assert orphans.where(F.col("customer_id").isNotNull()).count() == 0
+
+
+def test_failure_is_reported_on_the_failing_table(spark, warehouse, sf_tiny):
+    from ledgerloom.plans.load import TableStepFailed
+
+    sources = Sources(
+        transactions_raw=read_table(spark, sf_tiny, "bank_txn_raw").drop("customer_id"),
+        marital_status=read_table(spark, sf_tiny, "marital_status_src"),
+        education_status=read_table(spark, sf_tiny, "education_status_src"),
+        campaign=read_table(spark, sf_tiny, "campaign_deposit_src"),
+    )
+    with pytest.raises(TableStepFailed):
+        run_load(spark, sources, warehouse, TS)
+    metrics = {r["table_name"]: r for r in warehouse.read(METRICS_TABLE).collect()}
+    assert metrics["customers"]["status"] == "failed" and "customer_id" in metrics["customers"]["error"]
+    assert metrics["education_status"]["status"] == "skipped"
+    assert metrics["transactions"]["status"] == "skipped"
+    assert all(m["rows_loaded"] == 0 for m in metrics.values())
+    assert not warehouse.exists("education_status")

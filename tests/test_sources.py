@@ -65,3 +65,15 @@ def test_jdbc_settings_come_from_configuration(spark, monkeypatch):
     monkeypatch.delenv("SRCDB_URL")
     with pytest.raises(ValueError):
         JdbcSource.from_env("SRCDB")
+
+
+def test_relative_paths_survive_uri_escaping(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.sources.csv import relative_path
+
+    root = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-uri-"), "land ing%x")
+    write(os.path.join(root, "dt=2025-01-01", "part a+b é.csv"), "a\n1\n")
+    df = read_csv(spark, root, recursiveFileLookup=True)
+    got = df.select(relative_path(F.col("_metadata.file_path"), root)).first()[0]
+    assert got == "dt=2025-01-01/part a+b é.csv"

@@ -3,6 +3,7 @@
     python -m ledgerloom.cli load --sources /data/sources --warehouse /data/warehouse
     python -m ledgerloom.cli load --landing '/landing/new_bank_transaction_*' \\
         --jdbc-prefix SRCDB --warehouse /data/warehouse --mode fail
+    python -m ledgerloom.cli load --sources /data/sources --warehouse /data/run-files --target-jdbc-prefix DW
     python -m ledgerloom.cli job quality_scorecard --sources /data/sources --out /data/reports/scorecard
 
 ``--sources`` is a folder of Parquet source tables.  ``--landing`` reads the
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.plans.load import Sources, run_load
 from ledgerloom.plans.specs import BANKING_SPECS
+from ledgerloom.sinks.jdbc_warehouse import JdbcWarehouse
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.csv import read_csv_parts, standardize_header_names
 from ledgerloom.sources.extract import SourceConfig, extract
@@ -71,7 +73,10 @@ def main(argv: list[str] | None = None) -> int:
     src.add_argument("--landing", help="folder (or glob) of daily CSV folders")
     load.add_argument("--pattern", default="part-*.csv")
     load.add_argument("--jdbc-prefix")
-    load.add_argument("--warehouse", required=True)
+    load.add_argument("--warehouse", required=True,
+                      help="Parquet warehouse folder; with --target-jdbc-prefix, the folder for side tables")
+    load.add_argument("--target-jdbc-prefix",
+                      help="load into a database instead (settings in <PREFIX>_URL, _USER ...)")
     load.add_argument("--load-ts", help="ISO time stamped into audit columns (default: now)")
     load.add_argument("--mode", choices=("quarantine", "fail"), default="quarantine")
     job = sub.add_parser("job", help="run one job over a folder of source tables")
@@ -84,7 +89,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "load":
         load_ts = (_dt.datetime.fromisoformat(args.load_ts) if args.load_ts
                    else _dt.datetime.now().replace(microsecond=0))
-        warehouse = Warehouse(spark, args.warehouse, BANKING_SPECS)
+        if args.target_jdbc_prefix:
+            target = JdbcSource.from_env(args.target_jdbc_prefix)
+            warehouse = JdbcWarehouse(spark, target, BANKING_SPECS, args.warehouse)
+        else:
+            warehouse = Warehouse(spark, args.warehouse, BANKING_SPECS)
         result = run_load(spark, _sources(spark, args), warehouse, load_ts, mode=args.mode)
         result.to_frame(spark).show(truncate=False)
         return 0

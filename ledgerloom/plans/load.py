@@ -211,7 +211,7 @@ def stage_tables(
                 rows = candidates(table, sources).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
                     classified = classify_table(table, rows, staged)
-                    obs = Observation(f"validate_{table}")
+                    obs = Observation(f"validate_{table}_{uuid.uuid4().hex[:8]}")
                     path = f"{staging_root}/{table}"
                     classified.observe(obs, *_metric_aggs()).write.parquet(path)
                 finally:
@@ -281,7 +281,7 @@ def run_load(
             current = table
             spec = warehouse.specs[table]
             kept = staged[table].where(F.col(RULE_COL).isNull()).select(*spec.column_names)
-            obs = Observation(f"load_{table}")
+            obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
             warehouse.reload(table, kept, defaults=audit, observation=obs, stage=False)
             metrics[table].rows_loaded = int(obs.get["rows"])
             metrics[table].status = "loaded"

@@ -57,7 +57,8 @@ def merge_buckets(
     staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     merged.write.parquet(staged)
     (
-        spark.read.parquet(staged)
+        # One file per touched bucket, not one per (task, bucket) pair.
+        spark.read.parquet(staged).repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -159,3 +159,27 @@ def test_profiles_on_odd_frame(spark):
     shape = [(r["position"], r["column_name"], r["data_type"], r["row_count"])
              for r in profiling.table_shape(df, "t").orderBy("position").collect()]
     assert shape == [(1, "x", "double", 4), (2, "s", "string", 4)]
+
+
+def test_dedup_by_key_keeps_one_whole_row(spark):
+    rows = [("a", dt.date(2025, 1, 2), 1), ("a", dt.date(2025, 1, 3), 2), ("a", None, 3),
+            ("b", None, 4), ("b", None, 5), (None, dt.date(2025, 1, 1), 6)]
+    df = spark.createDataFrame(rows, "k string, d date, v int")
+    from ledgerloom.operators.dedup import dedup_by_key
+
+    got = {r["k"]: (r["d"], r["v"]) for r in dedup_by_key(df, ["k"], [F.col("d")]).collect()}
+    assert got == {"a": (dt.date(2025, 1, 3), 2), "b": (None, 5), None: (dt.date(2025, 1, 1), 6)}
+    assert dedup_by_key(df, ["k"], [F.col("d")]).columns == df.columns
+
+
+def test_format_age_and_year_checks(spark):
+    df = spark.createDataFrame(
+        [("c1", "09:30:15", dt.date(1880, 1, 1)), ("c2", "25:61:99", dt.date(2010, 6, 1)),
+         ("c3", None, None), ("c4", "9:30", dt.date(2026, 1, 1))],
+        "id string, t string, b date")
+    bad_times = sorted(r["id"] for r in constraints.check_format(df, "t", r"^\d{2}:\d{2}:\d{2}$").collect())
+    assert bad_times == ["c4"]
+    ages = {r["id"]: r["age"] for r in constraints.check_age(df, "b", dt.date(2025, 12, 31)).collect()}
+    assert ages == {"c1": 145, "c2": 15, "c4": -1}
+    late = [r["id"] for r in constraints.check_max_year(df, "b", 2025).collect()]
+    assert late == ["c4"]

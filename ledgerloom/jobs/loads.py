@@ -168,3 +168,39 @@ def delete_with_cascade(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def daily_incremental_load(
+    spark: SparkSession,
+    source_dir: str,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    first_day: _dt.date = _dt.date(2025, 2, 15),
+    days_per_run: int = 7,
+) -> DataFrame:
+    """Full load of the files before ``first_day``, then the later files applied as
+    incremental runs of ``days_per_run`` file days each; per run and table the rows
+    read, written and set aside."""
+    from ledgerloom.plans import daily
+    from ledgerloom.plans.load import Sources
+
+    warehouse, run_dir = fresh_warehouse(spark, "daily_incremental_load")
+    raw = raw_transactions(spark, source_dir).withColumn("__day", _file_day())
+    before = raw.where(F.col("__day") < F.lit(first_day)).drop("__day")
+    run_load(spark, Sources(transactions_raw=before), warehouse, load_ts, ["customers", "transactions"],
+             run_dir=f"{run_dir}/full")
+    daily.record_customer_state(warehouse, before)
+    # The distinct file days (one per calendar day at most) decide the runs.
+    days = sorted(r[0] for r in raw.where(F.col("__day") >= F.lit(first_day)).select("__day").distinct().collect())
+    results = []
+    for start in range(0, len(days), days_per_run):
+        run_days = days[start:start + days_per_run]
+        run_raw = raw.where(F.col("__day").isin(run_days)).drop("__day")
+        metrics = daily.apply_day(spark, warehouse, run_raw, load_ts)
+        results.append(metrics.withColumn("run_first_day", F.lit(run_days[0])))
+    if not results:
+        return spark.createDataFrame([], "run_first_day date, table_name string, rows_read bigint, "
+                                     "rows_written bigint, rows_set_aside bigint")
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select("run_first_day", "table_name", "rows_read", "rows_written", "rows_set_aside")

@@ -65,3 +65,23 @@ def test_conversion_reports_ignore_ansi_and_partitioning(spark, sf_tiny):
         spark.conf.set("spark.sql.ansi.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert changed == baseline
+
+
+def test_loads_ignore_partitioning_and_ansi(spark, sf_tiny):
+    from ledgerloom.jobs import loads
+
+    def tables():
+        return (sorted(map(repr, loads.customers_load(spark, sf_tiny).collect())),
+                sorted(map(repr, loads.transactions_load(spark, sf_tiny).collect())))
+
+    baseline = tables()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        changed = tables()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert changed == baseline

@@ -23,7 +23,7 @@ from ledgerloom.jobs._io import (
 )
 from ledgerloom.operators import constraints
 from ledgerloom.operators.dedup import count_copies
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import join_small
 from ledgerloom.operators.profiling import missing_value_report
 from ledgerloom.plans import banking
 from ledgerloom.plans.load import quarantine_frame
@@ -211,7 +211,7 @@ def dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("__v"))
         .where(F.col("__v") > 1).select("transaction_id", F.lit(True).alias("__c"))
     )
-    flagged = versions.join(broadcast_if_small(conflicting), on="transaction_id", how="left")
+    flagged = join_small(versions, conflicting, on="transaction_id", how="left")
     return flagged.select(
         *TRANSACTIONS.column_names, F.col("copies").cast("bigint"),
         F.coalesce(F.col("__c"), F.lit(False)).alias("conflict"),

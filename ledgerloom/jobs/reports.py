@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs._io import staged_tables
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import join_small
 from ledgerloom.plans.specs import BANKING_SPECS
 
 
@@ -47,8 +47,8 @@ def campaign_subscription_rates(spark: SparkSession, source_dir: str) -> DataFra
     education = _kept(staged, "education_status").select(
         "education_id", F.col("value").alias("education_status"))
     labelled = (
-        campaign.join(broadcast_if_small(marital), on="marital_id", how="left")
-        .join(broadcast_if_small(education), on="education_id", how="left")
+        join_small(join_small(campaign, marital, on="marital_id", how="left"),
+                   education, on="education_id", how="left")
     )
     return labelled.groupBy("marital_status", "education_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("contacts"),

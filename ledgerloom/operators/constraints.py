@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import age_in_years
-from ledgerloom.operators.joins import broadcast_if_small, key_set
+from ledgerloom.operators.joins import join_small, key_set
 
 
 def _q(name: str) -> Column:
@@ -55,14 +55,13 @@ def check_foreign_key(
 
     ``on`` lists shared column names, or maps child columns to parent columns.
     A reference with a NULL part passes.  The parent's distinct keys are
-    broadcast when there are few enough of them; otherwise this is a shuffled
-    anti join.
+    broadcast when there are few enough of them; otherwise this is a salted
+    shuffle anti join (see ``operators.joins.join_small``).
     """
     pairs = dict(on) if isinstance(on, Mapping) else {c: c for c in on}
     parent_keys = key_set(parent.select(*[_q(p).alias(c) for c, p in pairs.items()]), list(pairs))
-    parent_keys = broadcast_if_small(parent_keys, max_broadcast_rows)
     checked = child.where(~_any_null(list(pairs)))
-    return checked.join(parent_keys, on=list(pairs), how="left_anti")
+    return join_small(checked, parent_keys, on=list(pairs), how="left_anti", max_rows=max_broadcast_rows)
 
 
 def check_domain(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,35 @@ def key_set(df: DataFrame, keys: list[str]) -> DataFrame:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
     return df.select(*keys).where(cond).distinct()
+
+
+DEFAULT_SALT_BUCKETS = 16
+SALT = "__salt"
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Join ``big`` with a side that is usually small (``how``: inner, left, left_semi
+    or left_anti; ``small`` holds each key once).
+
+    When a row count proves ``small`` within ``max_rows`` it is broadcast and ``big``
+    is never shuffled.  Otherwise both are shuffled on the key plus a salt: every
+    ``big`` row gets a salt from a hash of its own values, and ``small`` is repeated
+    once per salt, so a key carrying a third of ``big`` is spread over
+    ``salt_buckets`` tasks instead of one, even without adaptive execution.  Each
+    ``big`` row still meets its key's ``small`` row exactly once, so the result is
+    the same either way.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on=keys, how=how)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salt_buckets)).cast("int")
+    big_salted = big.withColumn(SALT, salt)
+    small_salted = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return big_salted.join(small_salted, on=[*keys, SALT], how=how).drop(SALT)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import ntz_literal
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import join_small
 from ledgerloom.plans import banking
 from ledgerloom.plans.specs import CUSTOMERS, TRANSACTIONS
 from ledgerloom.plans.validation import RULE_COL, classify, quarantine_rows
@@ -80,10 +80,9 @@ def apply_day(
 
     # --- customers: who moved forward today?
     day_best = materialize(best_rows(day_raw))
-    day_keys = broadcast_if_small(day_best.select("customer_id"))
     state = warehouse.read(CUSTOMER_STATE_TABLE)
-    before = state.join(day_keys, on="customer_id", how="left_semi").groupBy("customer_id").agg(
-        F.max("latest").alias("before"))
+    before = join_small(state, day_best.select("customer_id"), on="customer_id", how="left_semi").groupBy(
+        "customer_id").agg(F.max("latest").alias("before"))
     joined = day_best.join(before, on="customer_id", how="left")
     moved = materialize(
         joined.where(F.col("before").isNull() | (F.col("latest") > F.col("before"))).select("customer_id", "latest")
@@ -91,27 +90,26 @@ def apply_day(
     candidates = _customer_rows(moved).select(*CUSTOMERS.column_names, "_rows")
     classified = materialize(classify(candidates, CUSTOMERS, keys_unique=True))
     kept = classified.where(F.col(RULE_COL).isNull()).select(*CUSTOMERS.column_names)
-    moved_keys = broadcast_if_small(moved.select("customer_id"))
-    customers = warehouse.read("customers").join(moved_keys, on="customer_id", how="left_anti")
+    customers = join_small(warehouse.read("customers"), moved.select("customer_id"), on="customer_id",
+                           how="left_anti")
     warehouse.reload("customers", customers.unionByName(warehouse.conform("customers", kept, audit)), stage=True)
     moved.write.mode("append").parquet(warehouse.path(CUSTOMER_STATE_TABLE))
 
     # --- transactions: append what is new and sound.
     versions = materialize(banking.transaction_versions(day_raw))
-    day_ids = broadcast_if_small(versions.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct())
-    loaded = (warehouse.read("transactions").select("transaction_id")
-              .join(day_ids, on="transaction_id", how="left_semi").withColumn("__loaded", F.lit(True)))
-    day_customers = broadcast_if_small(
-        versions.where(F.col("customer_id").isNotNull()).select("customer_id").distinct())
-    present = (warehouse.read("customers").select("customer_id")
-               .join(day_customers, on="customer_id", how="left_semi").withColumn("__present", F.lit(True)))
+    day_ids = versions.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    loaded = join_small(warehouse.read("transactions").select("transaction_id"), day_ids,
+                        on="transaction_id", how="left_semi").withColumn("__loaded", F.lit(True))
+    day_customers = versions.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    present = join_small(warehouse.read("customers").select("customer_id"), day_customers,
+                         on="customer_id", how="left_semi").withColumn("__present", F.lit(True))
     repeated = (versions.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
                 .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
                 .select("transaction_id", F.lit(True).alias("__repeated")))
     flagged = (
-        versions.join(broadcast_if_small(repeated), on="transaction_id", how="left")
-        .join(broadcast_if_small(loaded), on="transaction_id", how="left")
-        .join(broadcast_if_small(present), on="customer_id", how="left")
+        join_small(join_small(join_small(versions, repeated, on="transaction_id", how="left"),
+                              loaded, on="transaction_id", how="left"),
+                   present, on="customer_id", how="left")
     )
     rule = (
         F.when(F.col("transaction_id").isNull(), F.lit("null_key"))

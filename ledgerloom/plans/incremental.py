@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import ntz_literal
 from ledgerloom.operators.dedup import latest_unambiguous_version
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import join_small
 from ledgerloom.plans import banking
 from ledgerloom.plans.specs import MARKETING_CAMPAIGN_DEPOSIT
 from ledgerloom.plans.validation import RULE_COL, classify, quarantine_rows
@@ -64,8 +64,8 @@ def _existing_keys(chosen: DataFrame, target: DataFrame) -> DataFrame:
     is only scanned and probed, never shuffled; the result is at most as large
     as the changes.
     """
-    chosen_keys = broadcast_if_small(chosen.select(KEY).distinct())
-    return target.select(F.col(KEY).cast("bigint").alias(KEY)).join(chosen_keys, on=KEY, how="left_semi")
+    chosen_keys = chosen.select(KEY).distinct()
+    return join_small(target.select(F.col(KEY).cast("bigint").alias(KEY)), chosen_keys, on=KEY, how="left_semi")
 
 
 def classify_campaign(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -79,14 +79,13 @@ def classify_campaign(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 def new_key_rows(changes: DataFrame, target: DataFrame, since: _dt.datetime) -> DataFrame:
     """Chosen change rows (source columns) of keys the target does not have."""
     chosen = latest_changes(changes, since).withColumn(KEY, F.col(KEY).cast("bigint"))
-    existing = broadcast_if_small(_existing_keys(chosen, target))
-    return chosen.join(existing, on=KEY, how="left_anti")
+    return join_small(chosen, _existing_keys(chosen, target), on=KEY, how="left_anti")
 
 
 def changed_rows(changes: DataFrame, target: DataFrame, since: _dt.datetime) -> DataFrame:
     """Newest version of keys the target already has, mapped, with ``change_updated_at``."""
     chosen = latest_changes(changes, since).withColumn(KEY, F.col(KEY).cast("bigint"))
-    existing = chosen.join(broadcast_if_small(_existing_keys(chosen, target)), on=KEY, how="left_semi")
+    existing = join_small(chosen, _existing_keys(chosen, target), on=KEY, how="left_semi")
     mapped = banking.cast_to_spec(
         banking.map_campaign(existing).join(
             existing.select(KEY, F.col(VERSION).alias("change_updated_at")), on=KEY
@@ -162,8 +161,7 @@ def merge_changes(
     applied = classified.where(F.col(RULE_COL).isNull()).drop(RULE_COL)
     audit = {"created_at": load_ts, "updated_at": load_ts}
     applied = warehouse.conform(TABLE, applied, audit)
-    keys = broadcast_if_small(applied.select(KEY))
-    untouched = target.join(keys, on=KEY, how="left_anti")
+    untouched = join_small(target, applied.select(KEY), on=KEY, how="left_anti")
     merged = untouched.unionByName(applied)
     warehouse.reload(TABLE, merged, stage=True)
     return warehouse.read(TABLE)

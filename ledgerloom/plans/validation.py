@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import length_violation
-from ledgerloom.operators.joins import broadcast_if_small, key_set
+from ledgerloom.operators.joins import join_small, key_set
 from ledgerloom.plans.specs import TableSpec
 
 RULES = ("null_key", "repeated_key", "length", "unique_value", "foreign_key")
@@ -62,7 +62,7 @@ def classify(
             df.where(_not_null(key)).groupBy(*[_q(k) for k in key]).agg(F.count(F.lit(1)).alias("__n"))
             .where(F.col("__n") > 1).select(*[_q(k) for k in key], F.lit(True).alias("__repeated"))
         )
-        out = out.join(broadcast_if_small(repeated), on=key, how="left")
+        out = join_small(out, repeated, on=key, how="left")
 
     # unique_value: a non-NULL value already owned by a row with a smaller key.
     unique_flags = []
@@ -72,7 +72,7 @@ def classify(
             df.where(_q(col).isNotNull()).groupBy(_q(col))
             .agg(F.min(F.struct(*[_q(k) for k in key])).alias(owner))
         )
-        out = out.join(broadcast_if_small(owners), on=[col], how="left")
+        out = join_small(out, owners, on=[col], how="left")
         unique_flags.append(
             _q(col).isNotNull() & (F.struct(*[_q(k) for k in key]) != F.col(owner))
         )
@@ -86,13 +86,13 @@ def classify(
                 missing_parents[fk.parent].select(_q(fk.parent_column).alias(fk.column)),
                 [fk.column],
             ).withColumn(flag, F.lit(True))
-            out = out.join(broadcast_if_small(absent), on=[fk.column], how="left")
+            out = join_small(out, absent, on=[fk.column], how="left")
             fk_flags.append(F.coalesce(F.col(flag), F.lit(False)))
         elif fk.parent in parents:
             present = key_set(
                 parents[fk.parent].select(_q(fk.parent_column).alias(fk.column)), [fk.column]
             ).withColumn(flag, F.lit(True))
-            out = out.join(broadcast_if_small(present), on=[fk.column], how="left")
+            out = join_small(out, present, on=[fk.column], how="left")
             fk_flags.append(_q(fk.column).isNotNull() & F.col(flag).isNull())
         else:
             raise ValueError(f"{spec.name}: no rows given for parent table {fk.parent}")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.functions.dates import ntz_literal
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import join_small
 from ledgerloom.plans.specs import TableSpec, children_of
 from ledgerloom.sources.jdbc import JdbcSource
 
@@ -197,14 +197,14 @@ class Warehouse:
             current = self.read(name)
             s = self.specs[name]
             if name == table:
-                gone = current.join(broadcast_if_small(doomed[table]), on=key, how="left_semi")
+                gone = join_small(current, doomed[table], on=key, how="left_semi")
             else:
                 gone = None
                 for fk in s.foreign_keys:
                     if fk.parent not in doomed:
                         continue
                     parent_keys = doomed[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-                    part = current.join(broadcast_if_small(parent_keys), on=[fk.column], how="left_semi")
+                    part = join_small(current, parent_keys.distinct(), on=[fk.column], how="left_semi")
                     gone = part if gone is None else gone.unionByName(part)
                 if gone is None:
                     continue
@@ -212,7 +212,7 @@ class Warehouse:
             staged_gone = self._stage(f"{name}-deleted", gone)
             deleted[name] = staged_gone
             doomed[name] = staged_gone.select(*s.key)
-            kept = current.join(broadcast_if_small(doomed[name]), on=list(s.key), how="left_anti")
+            kept = join_small(current, doomed[name], on=list(s.key), how="left_anti")
             remaining[name] = self._stage(name, kept)
         for name in reversed(order):
             if name in remaining:

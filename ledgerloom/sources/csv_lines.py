@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import csv_fields
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import join_small
 from ledgerloom.sources.csv import standardize_header_name
 
 PART_FILE = r"(^|/)part-[^/]*\.csv$"
@@ -40,7 +40,7 @@ def parse_lines_by_header(
     headers = lines.where(F.col(line_number_col) == 1).select(
         file_col, csv_fields(F.col(line_col)).alias("__header"))
     body = lines.where((F.col(line_number_col) > 1) & (F.col(line_col) != ""))
-    joined = body.join(broadcast_if_small(headers), on=file_col, how="inner")
+    joined = join_small(body, headers, on=file_col, how="inner")
     fields = csv_fields(F.col(line_col))
     parsed = joined.select(file_col, line_number_col, "__header", fields.alias("__fields"))
 

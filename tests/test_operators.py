@@ -183,3 +183,19 @@ def test_format_age_and_year_checks(spark):
     assert ages == {"c1": 145, "c2": 15, "c4": -1}
     late = [r["id"] for r in constraints.check_max_year(df, "b", 2025).collect()]
     assert late == ["c4"]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_join_small_salted_path_equals_plain_join(spark, how):
+    from ledgerloom.operators.joins import join_small
+
+    # A hot key holding a third of the rows, plus NULL keys and keys without a partner.
+    big = spark.createDataFrame(
+        [("hot" if i % 3 == 0 else (None if i % 11 == 0 else f"k{i % 40}"), i) for i in range(600)],
+        "k string, v int")
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(0, 40, 2)], "k string, w string")
+    expected = sorted(map(repr, big.join(small, on="k", how=how).collect()))
+    broadcast = sorted(map(repr, join_small(big, small, on="k", how=how).collect()))
+    salted = sorted(map(repr, join_small(big, small, on="k", how=how, max_rows=1, salt_buckets=5).collect()))
+    assert broadcast == expected
+    assert salted == expected

@@ -74,3 +74,22 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def recommended_conf(input_bytes: int, cores: int, partition_bytes: int = 200 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` cores.
+
+    Enough shuffle partitions that each holds about ``partition_bytes`` at the full
+    input size (adaptive execution then coalesces the small ones), at least two per
+    core, and adaptive skew splitting on.  Apply with ``spark.conf.set`` before the
+    jobs run, or pass to ``spark-submit --conf``.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    }

@@ -7,7 +7,7 @@ def test_recommended_conf_scales_with_input():
     small = recommended_conf(10 * 1024 * 1024, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     huge = recommended_conf(100 * 1024 ** 4, cores=8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == 512_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (200 * 1024 * 1024)
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

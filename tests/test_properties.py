@@ -85,3 +85,64 @@ def test_loads_ignore_partitioning_and_ansi(spark, sf_tiny):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert changed == baseline
+
+
+def _python_text_to_double(text):
+    """Plain-Python statement of the decimal-text rule, for comparison."""
+    import math
+    import re
+
+    if text is None:
+        return None
+    if re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
+        return float(text.strip(" "))
+    low = text.lower()
+    if re.fullmatch(r" *[+-]?nan *", low):
+        return math.nan
+    if re.fullmatch(r" *-(inf|infinity) *", low):
+        return -math.inf
+    if re.fullmatch(r" *\+?(inf|infinity) *", low):
+        return math.inf
+    return None
+
+
+def _python_day_first_date(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})", text):
+        return None
+    d, m, y = (int(p) for p in text.split("/"))
+    if len(text.split("/")[2]) == 2:
+        y += 1900 if y > 25 else 2000
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+WIDE = settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+NUMBERISH = st.text(alphabet=" +-.0123456789eEnaNiIfty$,\t", max_size=10)
+DATEISH = st.text(alphabet="0123456789/ -a", max_size=11)
+
+
+@WIDE
+@given(st.lists(NUMBERISH, min_size=1, max_size=80))
+def test_text_to_double_matches_plain_rule(spark, texts):
+    import math
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(text_to_double("t")).collect()]
+    for text, value in zip(texts, got):
+        expected = _python_text_to_double(text)
+        if expected is not None and math.isnan(expected):
+            assert value is not None and math.isnan(value), text
+        else:
+            assert value == expected, text
+
+
+@WIDE
+@given(st.lists(DATEISH, min_size=1, max_size=80))
+def test_day_first_dates_match_plain_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_day_first_date("t")).collect()]
+    assert got == [_python_day_first_date(t) for t in texts]

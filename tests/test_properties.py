@@ -146,3 +146,46 @@ def test_day_first_dates_match_plain_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_day_first_date("t")).collect()]
     assert got == [_python_day_first_date(t) for t in texts]
+
+
+def _python_plain_decimal(text):
+    """(sign, whole, fraction) of plain decimal text after removing '$', or None."""
+    import re
+
+    if text is None:
+        return None
+    stripped = text.replace("$", "")
+    m = re.fullmatch(r" *([+-]?)([0-9]*)(?:\.([0-9]*))? *", stripped)
+    if not m or not re.search(r"[0-9]", stripped):
+        return None
+    return m.group(1), m.group(2) or "0", m.group(3) or ""
+
+
+def _python_currency_int(text):
+    parts = _python_plain_decimal(text)
+    if parts is None:
+        return None
+    value = int(parts[0] + parts[1])
+    return value if -2**31 <= value < 2**31 else None
+
+
+def _python_money(text):
+    parts = _python_plain_decimal(text)
+    if parts is None:
+        return None
+    exact = decimal.Decimal(f"{parts[0]}{parts[1]}.{parts[2] or '0'}")
+    rounded = exact.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+    return rounded if abs(rounded) < decimal.Decimal(10) ** 16 else None
+
+
+MONEYISH = st.text(alphabet=" +-.0123456789$,a", max_size=14)
+
+
+@WIDE
+@given(st.lists(MONEYISH, min_size=1, max_size=80))
+def test_money_parsing_matches_plain_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(parse_currency_int("t"), parse_money_decimal("t")).collect()
+    for text, (as_int, as_money) in zip(texts, got):
+        assert as_int == _python_currency_int(text), text
+        assert as_money == _python_money(text), text

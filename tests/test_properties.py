@@ -189,3 +189,20 @@ def test_money_parsing_matches_plain_rule(spark, texts):
     for text, (as_int, as_money) in zip(texts, got):
         assert as_int == _python_currency_int(text), text
         assert as_money == _python_money(text), text
+
+
+def _python_time(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{1,6}", text):
+        return None
+    p = text.rjust(6, "0")
+    return f"{p[0:2]}:{p[2:4]}:{p[4:6]}"
+
+
+@WIDE
+@given(st.lists(st.text(alphabet="0123456789 a-:", max_size=8), min_size=1, max_size=80))
+def test_time_format_matches_plain_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(format_hhmmss_time("t")).collect()]
+    assert got == [_python_time(t) for t in texts]

@@ -33,3 +33,14 @@ def test_load_from_landed_csv(spark, sf_tiny):
     customers = {r["customer_id"]: r for r in spark.read.parquet(os.path.join(warehouse, "customers")).collect()}
     assert customers["C2"]["gender"] == "Female" and customers["C2"]["account_balance"] is None
     assert spark.read.parquet(os.path.join(warehouse, "marketing_campaign_deposit")).count() > 0
+
+
+def test_job_command_writes_parquet(spark, sf_tiny):
+    import pytest
+
+    out = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-cli-job-"), "report")
+    assert main(["job", "check_gender_domain", "--sources", sf_tiny, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["value", "row_count"] and written.count() > 0
+    with pytest.raises(SystemExit):
+        main(["job", "no_such_job", "--sources", sf_tiny, "--out", out + "-x"])

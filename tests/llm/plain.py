@@ -79,3 +79,38 @@ def quality(text):
         len(lines) - len(set(lines)),
         len(covered),
     )
+
+
+def shingle_set(text, size=4):
+    words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
+    if 0 < len(words) < size:
+        return {tuple(words)}
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
+def linked_components(texts, percent=85, size=4):
+    """Component id and set size by id, from comparing every pair with a shingle in common."""
+    sets = {i: shingle_set(t, size) for i, t in texts.items()}
+    classes, parent = {}, {}
+    for i in sorted(sets):
+        parent[i] = classes.setdefault(frozenset(sets[i]), i) if sets[i] else i
+    where = {}
+    for members, i in classes.items():
+        for s in members:
+            where.setdefault(s, []).append(i)
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for members, i in classes.items():
+        common = {}
+        for s in members:
+            for j in where[s]:
+                common[j] = common.get(j, 0) + 1
+        for j, n in common.items():
+            if j < i and 100 * n >= percent * (len(members) + len(sets[j]) - n):
+                a, b = sorted((root(i), root(j)))
+                parent[b] = a
+    return {i: (len(sets[i]), root(i)) for i in sets}

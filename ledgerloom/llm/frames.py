@@ -36,3 +36,28 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
+_FILTER_WORDS = 1 << 16
+
+
+def flag_members(df: DataFrame, key: Column, members: DataFrame, name: str = "maybe") -> DataFrame:
+    """Add a boolean: whether the long ``key`` may be in ``members``, a table of one long column.
+
+    True for all members and for some other rows.  The members are folded into a bitmap
+    of 65,536 longs, so what is broadcast has one size for any input.  Rows without the
+    flag need no join with the members; the others still need the exact one.
+    """
+    place = lambda h: F.pmod(h, F.lit(_FILTER_WORDS)).cast("int")
+    bit = lambda h: F.pmod(F.shiftright(h, 16), F.lit(64)).cast("int")
+    member, hashed = F.xxhash64(members.columns[0]), F.col("_hash")
+    bitmap = members.groupBy(place(member).alias("_place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(member))).alias("_bits")
+    )
+    return (
+        df.withColumn("_hash", F.xxhash64(key))
+        .withColumn("_place", place(hashed))
+        .join(F.broadcast(bitmap), "_place", "left")
+        .withColumn(name, F.coalesce(F.call_function("bit_get", "_bits", bit(hashed)) == 1, F.lit(False)))
+        .drop("_place", "_bits", "_hash")
+    )

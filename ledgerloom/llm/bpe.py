@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 300_000
 _NEVER = 1 << 60
 
 
@@ -38,8 +39,9 @@ class BpeAutomaton:
     any token that ends in an ``a`` to any that begins with a ``b``, if both parts still
     stand alone when the merge's turn comes: the merge would have joined them.  What
     remains is deterministic: for every prefix of a word exactly one last token is
-    possible, so a word is encoded in one pass from left to right.  Arcs are worked out
-    from the gadgets when first needed and then looked up.
+    possible, so a word is encoded from left to right by table look-ups, longest token
+    first; a place that turns out to lead nowhere is never tried again.  Arcs are worked
+    out from the gadgets when first needed and then kept.
     """
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]):
@@ -57,7 +59,11 @@ class BpeAutomaton:
         self.beginnings = {i: [(i, -1)] for i in self.ids.values()}
         for turn, (a, b) in enumerate(merges):
             self._add_gadget(turn, vocab[a], vocab[b], vocab[a + b])
-        self.longest = max(map(len, self.ids), default=1)
+        # Length of the longest token by its first three bytes; rows absent here have two at most.
+        self.reach: dict[bytes, int] = {}
+        for label in self.ids:
+            if len(label) > 2:
+                self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 0))
         self.arcs: dict[tuple[int, int], bool] = {}
 
     def _add_gadget(self, turn: int, left: int, right: int, merged: int) -> None:
@@ -95,22 +101,32 @@ class BpeAutomaton:
 
     def encode_word(self, word: bytes) -> list[int]:
         """The only path through the automaton that emits ``word``."""
-        whole = self.ids.get(word)
-        if whole is not None:
-            return [whole]
-        last: list[int | None] = [None] * (len(word) + 1)
-        ids, longest = self.ids, self.longest
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ids.get(word[start:end])
-                if token is not None and (not start or (last[start] is not None and self.follows(last[start], token))):
-                    last[end] = token
-                    break
-        path, end = [], len(word)
-        while end:
-            path.append(last[end])
-            end -= len(self.labels[last[end]])
-        return path[::-1]
+        ids, arcs, reach, size = self.ids, self.arcs, self.reach, len(word)
+        path: list[int] = []
+        at, stop = 0, min(size, reach.get(word[:3], 2))
+        closed: set[int] = set()  # places that no path to the end passes
+        while at < size:
+            while stop > at:
+                token = ids.get(word[at:stop])
+                if token is not None and stop not in closed:
+                    if not path:
+                        break
+                    arc = arcs.get((path[-1], token))
+                    if arc or (arc is None and self.follows(path[-1], token)):
+                        break
+                stop -= 1
+            else:
+                closed.add(at)
+                stop = at - 1
+                at -= len(self.labels[path.pop()])
+                continue
+            path.append(token)
+            at, stop = stop, min(size, stop + reach.get(word[stop : stop + 3], 2))
+        return path
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Encoded(dict):
@@ -122,7 +138,7 @@ class _Encoded(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        found = np.array(self.automaton.encode_word(word.encode()), "<u4").tobytes()
+        found = _packed(self.automaton.encode_word(word.encode()))
         if len(word) <= 64:
             self[word] = found
         return found
@@ -149,7 +165,7 @@ class Tokenizer:
         out = []
         for k, part in enumerate(parts):
             if k % 2:
-                out.append(np.array([self.automaton.special[part]], "<u4").tobytes())
+                out.append(_packed([self.automaton.special[part]]))
             else:
                 out.extend(map(self.encoded.__getitem__, self.words.findall(part)))
         return b"".join(out)

@@ -127,13 +127,13 @@ def contaminated(
 
     Every ``size``-word sequence of an item is a seed, save those far more frequent in
     the texts than the item's other ones: these are turns of phrase.  A text that holds a
-    seed is aligned with the item around the place with most seeds.  Items of fewer than
+    seed is aligned, in lower case, with the item around the place with most seeds.  Items of fewer than
     ``size`` words are found in texts that consist of them alone.  Null and empty texts
     and items match nothing; an empty table on either side gives no rows; repeated rows
     count once, and rows without an id are left out.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text")).where("id is not null")
+    items = benchmark.select(F.col(item_col).alias("id"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
     items = items.where("id is not null").dropDuplicates(["id"])
     seeds = store(_ngrams(items, size).select(F.col("id").alias("item"), F.col("pos").alias("at"), "seed"), "item-seeds")
     hits = store(_ngrams(texts, size, _seed_filter(seeds)).join(seeds, "seed"), "seed-hits")

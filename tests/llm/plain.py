@@ -114,3 +114,30 @@ def linked_components(texts, percent=85, size=4):
                 a, b = sorted((root(i), root(j)))
                 parent[b] = a
     return {i: (len(sets[i]), root(i)) for i in sets}
+
+
+def luhn(digits):
+    total = 0
+    for i, d in enumerate(reversed(digits)):
+        d = int(d) * (1 + i % 2)
+        total += d - 9 if d > 9 else d
+    return total % 10 == 0
+
+
+def personal_data(text):
+    text = text or ""
+    number = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    email = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    ip = [("ip", *m.span()) for m in re.finditer(number, text) if all(int(x) <= 255 for x in m[0].split("."))]
+    card = [
+        ("card", *m.span())
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text)
+        if 12 <= len(d := re.sub("[^0-9]", "", m[0])) <= 19 and luhn(d)
+    ]
+    phone = [
+        ("phone", *m.span())
+        for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+        if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15
+    ]
+    spans = email + ip + card + phone
+    return len(email), len(ip), len(card), len(phone), digest(spans, ["email", "ip", "card", "phone"])

@@ -147,27 +147,65 @@ def _hashed_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("set_id", "text").mapInArrow(sets, "set_id long, items array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets reach the similarity."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of set ids ``a`` and ``b`` with their hashes ``of_a`` and ``of_b``."""
     left = sets.select(F.col("set_id").alias("a"), F.col("items").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("items").alias("of_b"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets reach the similarity."""
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
+        _with_sets(pairs, sets)
         .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
         .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common")))
         .select("a", "b")
     )
 
 
+def _contested(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of ``key``, ``set_id`` and ``label`` whose key holds several labels, and the key's rows ``n``."""
+    over = f"over (partition by {key})"
+    return (
+        rows.selectExpr("*", f"min(label) {over} as low", f"max(label) {over} as high", f"count(*) {over} as n")
+        .where("low != high")
+        .drop("low", "high")
+    )
+
+
+def _hub_pairs(rows: DataFrame) -> DataFrame:
+    """Each set of a key with the key's hub: the set that shares keys with most others."""
+    degree = rows.groupBy("set_id").agg(F.sum("n").alias("degree"))
+    hubs = rows.join(degree, "set_id").groupBy("key").agg(F.max(F.struct("degree", "set_id")).alias("hub"))
+    pairs = rows.join(hubs, "key").select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"))
+    return pairs.where("a != b").distinct()
+
+
+def _edit_keys(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """New keys for sets ``a`` that were compared with a hub ``b``: what sets them apart from it.
+
+    Two linked sets that are not both linked to the hub have differences from it in
+    common, all but as many as they differ in themselves.  So they share one of the first
+    ``(100 - percent) / percent * size + 1``, in any fixed order.  What a set has beyond
+    the hub comes first, as unrelated sets share none of it.
+    """
+    first = F.floor(F.size("of_a") * (100 - percent) / percent).cast("int") + 1
+    edits = F.concat(F.sort_array(F.array_except("of_a", "of_b")), F.sort_array(F.array_except("of_b", "of_a")))
+    return (
+        _with_sets(pairs, sets)
+        .select("label", F.col("a").alias("set_id"), "b", F.explode(F.slice(edits, F.lit(1), first)).alias("edit"))
+        .select(F.xxhash64("b", "edit").alias("key"), "set_id", "label")
+    )
+
+
 def ngram_jaccard_components(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     size: int = 4,
     percent: int = 85,
-    hub_rounds: int = 3,
 ) -> DataFrame:
     """Group texts that are linked by a Jaccard similarity of ``percent`` per cent or more.
 
@@ -177,11 +215,12 @@ def ngram_jaccard_components(
     reach.  A null, empty or blank text has an empty set and is a component of its own.
     Repeated rows and ids are kept; other columns are ignored.
 
-    No link between different sets is lost: linked sets share an index key (see
-    ``Allocation``), and every two sets that share one are compared exactly unless they
-    are already connected.  To keep large groups cheap, ``hub_rounds`` passes first
-    compare each set of a key with one other.  Equal sets are one node throughout.  Sets
-    are told apart by a 64-bit hash.
+    No link between different sets is lost, and no group is compared pair by pair.
+    Linked sets share an index key (see ``Allocation``).  All sets of a key are compared
+    with one of them, its hub.  Those left unconnected can only be linked if they differ
+    from the hub in the same way, so these differences are the keys of the next round,
+    until no key holds sets of several components.  Equal sets are one node throughout.
+    Sets are told apart by a 64-bit hash.
     """
     profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
     nodes = store(
@@ -189,47 +228,24 @@ def ngram_jaccard_components(
         "ngram-sets",
     )
     entries = profile.where("set_id is not null").select(F.explode("keys").alias("key"), "set_id")
-    per_key = "over (partition by key)"
-    shared = store(
-        entries.selectExpr("key", "set_id", f"min(set_id) {per_key} as low", f"max(set_id) {per_key} as high")
-        .where("low != high")
-        .select("key", "set_id")
-        .distinct(),
-        "ngram-shared",
-    )
+    shared = store(_contested(entries.withColumn("label", F.col("set_id")), "key"), "ngram-shared")
     wanted = shared.select("set_id").distinct().join(nodes, "set_id")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = store(_hashed_sets(wanted.join(texts, "id").dropDuplicates(["set_id"]), size), "ngram-items")
 
-    links = None
-    labelled = shared.withColumn("label", F.col("set_id"))
-    for turn in range(hub_rounds + 1):
-        if turn < hub_rounds:
-            order = F.xxhash64("set_id", F.lit(turn))
-            hubs = labelled.groupBy("key").agg(
-                F.min(F.struct(order.alias("o"), F.col("set_id").alias("b"), F.col("label").alias("other"))).alias("hub")
-            )
-            pairs = labelled.join(hubs, "key").select(F.col("set_id").alias("a"), "hub.b", "label", "hub.other")
-            pairs = pairs.where("label != other")
-        else:
-            other = labelled.select("key", F.col("set_id").alias("b"), F.col("label").alias("other"))
-            pairs = labelled.withColumnRenamed("set_id", "a").join(other, "key").where("label < other")
-        found = _linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
+    rows, links = shared, None
+    while True:
+        pairs = store(_hub_pairs(rows), "ngram-pairs")
+        found = _linked(pairs, sets, percent)
         links = store(found if links is None else links.union(found), "ngram-links")
         groups = store(connected_components(links), "ngram-groups")
-        if turn == hub_rounds:
-            break
-        # Keys whose sets are all connected by now have nothing left to compare.
-        renamed = shared.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "key", "set_id", F.coalesce("component", "set_id").alias("label")
+        labelled = pairs.join(groups.withColumnRenamed("node", "a"), "a", "left").select(
+            "a", "b", F.coalesce("component", "a").alias("label")
         )
-        labelled = store(
-            renamed.selectExpr("*", f"min(label) {per_key} as low", f"max(label) {per_key} as high")
-            .where("low != high")
-            .drop("low", "high"),
-            "ngram-open",
+        rows = store(
+            _contested(_edit_keys(_contested(labelled, "b").drop("n"), sets, percent), "key"), "ngram-shared"
         )
-        if labelled.isEmpty():
+        if rows.isEmpty():
             break
     member = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")

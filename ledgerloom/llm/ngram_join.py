@@ -154,14 +154,13 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets reach the similarity."""
-    common = F.size(F.array_intersect("of_a", "of_b"))
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with ``linked``: whether their sets reach the similarity."""
+    common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return (
         _with_sets(pairs, sets)
-        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
-        .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common")))
-        .select("a", "b")
+        .select(*pairs.columns, common.alias("common"), both.alias("both"))
+        .select(*pairs.columns, (100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).alias("linked"))
     )
 
 
@@ -183,20 +182,29 @@ def _hub_pairs(rows: DataFrame) -> DataFrame:
     return pairs.where("a != b").distinct()
 
 
-def _edit_keys(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """New keys for sets ``a`` that were compared with a hub ``b``: what sets them apart from it.
+def _edits(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """What sets each ``a`` apart from the hub ``b`` it was compared with, one difference a row.
 
-    Two linked sets that are not both linked to the hub have differences from it in
-    common, all but as many as they differ in themselves.  So they share one of the first
-    ``(100 - percent) / percent * size + 1``, in any fixed order.  What a set has beyond
-    the hub comes first, as unrelated sets share none of it.
+    Let two sets be linked, but not both to the hub.  Then they differ from it in the same
+    way to a great part: in more than ``(1 - c) / 2`` of one's differences if the other is
+    not linked to the hub, where ``c`` is the share ``(100 - percent) / (100 + percent)``.
+    So the ``early`` differences of both, the first ones in any fixed order, have one in
+    common; if one of the two is linked to the hub, its early ones and any of the other's.
+    What a set has beyond the hub comes first, as unrelated sets share none of it.
     """
-    first = F.floor(F.size("of_a") * (100 - percent) / percent).cast("int") + 1
     edits = F.concat(F.sort_array(F.array_except("of_a", "of_b")), F.sort_array(F.array_except("of_b", "of_a")))
+    common = F.floor(F.col("size") * percent / (100 + percent))
     return (
         _with_sets(pairs, sets)
-        .select("label", F.col("a").alias("set_id"), "b", F.explode(F.slice(edits, F.lit(1), first)).alias("edit"))
-        .select(F.xxhash64("b", "edit").alias("key"), "set_id", "label")
+        .select("a", "b", "label", "linked", edits.alias("edits"))
+        .select("a", "b", "label", "linked", F.size("edits").alias("size"), F.posexplode("edits").alias("place", "edit"))
+        .select(
+            F.xxhash64("b", "edit").alias("key"),
+            F.col("a").alias("set_id"),
+            "label",
+            "linked",
+            (F.col("place") <= F.col("size") - common).alias("early"),
+        )
     )
 
 
@@ -218,8 +226,8 @@ def ngram_jaccard_components(
     No link between different sets is lost, and no group is compared pair by pair.
     Linked sets share an index key (see ``Allocation``).  All sets of a key are compared
     with one of them, its hub.  Those left unconnected can only be linked if they differ
-    from the hub in the same way, so these differences are the keys of the next round,
-    until no key holds sets of several components.  Equal sets are one node throughout.
+    from the hub in the same way, so these differences are the keys of the next round
+    (see ``_edits``), until no key holds sets of several components.  Equal sets are one node throughout.
     Sets are told apart by a 64-bit hash.
     """
     profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
@@ -233,20 +241,23 @@ def ngram_jaccard_components(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = store(_hashed_sets(wanted.join(texts, "id").dropDuplicates(["set_id"]), size), "ngram-items")
 
-    rows, links = shared, None
+    pairs, links = _hub_pairs(shared).withColumn("hub", F.lit(True)), None
     while True:
-        pairs = store(_hub_pairs(rows), "ngram-pairs")
-        found = _linked(pairs, sets, percent)
+        compared = store(_compared(pairs, sets, percent), "ngram-pairs")
+        found = compared.where("linked").select("a", "b")
         links = store(found if links is None else links.union(found), "ngram-links")
         groups = store(connected_components(links), "ngram-groups")
-        labelled = pairs.join(groups.withColumnRenamed("node", "a"), "a", "left").select(
-            "a", "b", F.coalesce("component", "a").alias("label")
-        )
-        rows = store(
-            _contested(_edit_keys(_contested(labelled, "b").drop("n"), sets, percent), "key"), "ngram-shared"
+        labelled = compared.where("hub").join(groups.withColumnRenamed("node", "a"), "a", "left").select(
+            "a", "b", "linked", F.coalesce("component", "a").alias("label")
         )
-        if rows.isEmpty():
+        edits = store(_edits(_contested(labelled, "b").drop("n"), sets, percent), "ngram-edits")
+        if edits.isEmpty():
             break
+        near = edits.where("linked and early").select("key", F.col("set_id").alias("b"), F.col("label").alias("other"))
+        far = edits.where("not linked").select("key", F.col("set_id").alias("a"), "label")
+        across = far.join(near, "key").where("label != other").select("a", "b").distinct()
+        rows = _contested(edits.where("early and not linked").select("key", "set_id", "label"), "key")
+        pairs = _hub_pairs(rows).withColumn("hub", F.lit(True)).union(across.withColumn("hub", F.lit(False)))
     member = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )

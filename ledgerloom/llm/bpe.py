@@ -193,7 +193,7 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, convert, path: s
     """Replace or add ``target``, made from ``source`` by ``convert(tokenizer, value)``."""
     kept = df.drop(target) if target != source else df
     schema = kept.withColumn(target, F.lit(None).cast(kind)).schema
-    at = kept.columns.index(source)
+    at, names = kept.columns.index(source), [*kept.columns, target]
     arrow_kind = pa.large_binary() if kind == "binary" else pa.large_string()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +202,7 @@ def _mapped(df: DataFrame, source: str, target: str, kind: str, convert, path: s
             for part in _slices(batch):
                 values = [convert(encoder, v) for v in part.column(at).to_pylist()]
                 arrays = [*part.columns, pa.array(values, arrow_kind).cast(pa.binary() if kind == "binary" else pa.string())]
-                yield pa.RecordBatch.from_arrays(arrays, names=[*kept.columns, target])
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return kept.mapInArrow(work, schema)
 

@@ -98,21 +98,18 @@ def repeated_lines(
         shared.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line_id", "left_semi"
     )
     places = store(wanted, "line-places")
-    texts = flag_members(lines, F.xxhash64("doc", "pos"), places.select(F.xxhash64("doc", "pos").alias("place")))
-    sets = store(
-        texts.where("maybe").join(places, ["doc", "pos"])
-        .dropDuplicates(["line_id"])
-        .select("line_id", _shingle_set(F.col("line")).alias("items")),
-        "line-sets",
+    texts = flag_members(identified, F.xxhash64("doc", "pos"), places.select(F.xxhash64("doc", "pos").alias("place")))
+    # Pairs travel with their lines: a line is far smaller than its set of shingles.
+    at = places.select(F.struct("doc", "pos", "line_id").alias("_at"))
+    same = F.struct("doc", "pos", "line_id").eqNullSafe(F.col("_at"))
+    known = store(
+        texts.where("maybe").join(at, same, "left_semi").dropDuplicates(["line_id"]).select("line_id", "line"), "line-texts"
     )
-    left = sets.select(F.col("line_id").alias("a"), F.col("items").alias("of_a"))
-    right = sets.select(F.col("line_id").alias("b"), F.col("items").alias("of_b"))
+    sides = shared.join(known.toDF("a", "line_a"), "a").join(known.toDF("b", "line_b"), "b")
+    sides = sides.select("a", "b", _shingle_set(F.col("line_a")).alias("of_a"), _shingle_set(F.col("line_b")).alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    links = (
-        shared.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
-        .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common")))
+    links = sides.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both")).where(
+        100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
     )
     groups = connected_components(links).withColumnRenamed("node", "line_id")
     classes = distinct.join(groups, "line_id", "left").where("copies > 1 or component is not null")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs._io import RAW_LINES
 from ledgerloom.operators.constraints import check_header
-from ledgerloom.sources.csv import SOURCE_HEADER, file_row_counts, read_csv_parts
+from ledgerloom.sources.csv import SOURCE_HEADER, part_line_counts
 from ledgerloom.sources.tables import read_table
 
 
@@ -22,8 +22,7 @@ def part_file_row_counts(spark: SparkSession, landing_root: str, pattern: str =
     Every folder matching the glob is read as one table from its part files
     only; each part's header line is dropped and malformed lines are kept.
     """
-    df = read_csv_parts(spark, landing_root, pattern)
-    return file_row_counts(df, landing_root)
+    return part_line_counts(spark, landing_root, pattern)
 
 
 def read_transaction_csv(spark: SparkSession, source_dir: str) -> DataFrame:

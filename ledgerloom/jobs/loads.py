@@ -185,7 +185,8 @@ def daily_incremental_load(
 
     warehouse, run_dir = fresh_warehouse(spark, "daily_incremental_load")
     raw = raw_transactions(spark, source_dir).withColumn("__day", _file_day())
-    before = raw.where(F.col("__day") < F.lit(first_day)).drop("__day")
+    # Rows of a file outside the day folders belong to no later run.
+    before = raw.where((F.col("__day") < F.lit(first_day)) | F.col("__day").isNull()).drop("__day")
     run_load(spark, Sources(transactions_raw=before), warehouse, load_ts, ["customers", "transactions"],
              run_dir=f"{run_dir}/full")
     daily.record_customer_state(warehouse, before)

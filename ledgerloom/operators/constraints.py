@@ -49,19 +49,16 @@ def check_foreign_key(
     child: DataFrame,
     parent: DataFrame,
     on: Sequence[str] | Mapping[str, str],
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row.
 
     ``on`` lists shared column names, or maps child columns to parent columns.
-    A reference with a NULL part passes.  The parent's distinct keys are
-    broadcast when there are few enough of them; otherwise this is a salted
-    shuffle anti join (see ``operators.joins.join_small``).
+    A reference with a NULL part passes.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {c: c for c in on}
     parent_keys = key_set(parent.select(*[_q(p).alias(c) for c, p in pairs.items()]), list(pairs))
     checked = child.where(~_any_null(list(pairs)))
-    return join_small(checked, parent_keys, on=list(pairs), how="left_anti", max_rows=max_broadcast_rows)
+    return join_small(checked, parent_keys, on=list(pairs), how="left_anti")
 
 
 def check_domain(df: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
@@ -124,13 +121,13 @@ def check_max_year(df: DataFrame, column: str, max_year: int) -> DataFrame:
     return df.where(F.year(_q(column)) > max_year)
 
 
-# A CSV field: a quoted field with doubled inner quotes, or unquoted text.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the CSV field after it: a quoted field with doubled inner quotes, or unquoted text.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its field texts, honouring quotes (RFC 4180)."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasting behind a size check."""
+"""Join helpers for sides that hold each key once."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Counting stops early: only ``max_rows + 1`` rows are ever pulled through the
-    limit, so the check is cheap even when the side turns out to be large.  A side
-    over the bound is returned unchanged and Spark plans a shuffle join for it
-    (with adaptive execution splitting skewed partitions).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def key_set(df: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct non-NULL key tuples of ``df``: the parent side of a membership test."""
@@ -32,33 +17,10 @@ def key_set(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys).where(cond).distinct()
 
 
-DEFAULT_SALT_BUCKETS = 16
-SALT = "__salt"
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Join ``big`` with a side that is usually small (``how``: inner, left, left_semi
-    or left_anti; ``small`` holds each key once).
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
+    """Join ``big`` with ``small``, which holds each key once and is usually the smaller.
 
-    When a row count proves ``small`` within ``max_rows`` it is broadcast and ``big``
-    is never shuffled.  Otherwise both are shuffled on the key plus a salt: every
-    ``big`` row gets a salt from a hash of its own values, and ``small`` is repeated
-    once per salt, so a key carrying a third of ``big`` is spread over
-    ``salt_buckets`` tasks instead of one, even without adaptive execution.  Each
-    ``big`` row still meets its key's ``small`` row exactly once, so the result is
-    the same either way.
+    Nothing is counted or forced: from the sizes in bytes at run time, adaptive
+    execution broadcasts ``small`` or shuffles both and splits the partition of a busy key.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), on=keys, how=how)
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salt_buckets)).cast("int")
-    big_salted = big.withColumn(SALT, salt)
-    small_salted = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return big_salted.join(small_salted, on=[*keys, SALT], how=how).drop(SALT)
+    return big.join(small, on=[on] if isinstance(on, str) else list(on), how=how)

@@ -3,7 +3,7 @@
 from ledgerloom.sources.csv import (
     SOURCE_HEADER,
     all_text_schema,
-    file_row_counts,
+    part_line_counts,
     relative_path,
     read_csv,
     read_csv_drop_malformed,
@@ -19,7 +19,7 @@ __all__ = [
     "JdbcSource",
     "SourceConfig",
     "all_text_schema",
-    "file_row_counts",
+    "part_line_counts",
     "relative_path",
     "extract",
     "read_csv",

@@ -185,17 +185,20 @@ def test_format_age_and_year_checks(spark):
     assert late == ["c4"]
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_join_small_salted_path_equals_plain_join(spark, how):
+def test_csv_fields_split_like_the_csv_module(spark):
+    import csv
+
+    long = "x" * 10_000
+    lines = [",a,b", "a,,b", "a,b,", ",,", "", '"",a', f'"{long}",b', f'a,"{long}"",{long}"', '"a,b","c ""d""",e', "a b , c"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["f"] for r in df.select("i", constraints.csv_fields(df["line"]).alias("f")).collect()}
+    assert got == {i: next(csv.reader([line]), None) or [""] for i, line in enumerate(lines)}
+
+
+def test_joins_follow_sizes_at_run_time(spark):
     from ledgerloom.operators.joins import join_small
 
-    # A hot key holding a third of the rows, plus NULL keys and keys without a partner.
-    big = spark.createDataFrame(
-        [("hot" if i % 3 == 0 else (None if i % 11 == 0 else f"k{i % 40}"), i) for i in range(600)],
-        "k string, v int")
-    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(0, 40, 2)], "k string, w string")
-    expected = sorted(map(repr, big.join(small, on="k", how=how).collect()))
-    broadcast = sorted(map(repr, join_small(big, small, on="k", how=how).collect()))
-    salted = sorted(map(repr, join_small(big, small, on="k", how=how, max_rows=1, salt_buckets=5).collect()))
-    assert broadcast == expected
-    assert salted == expected
+    big, small = spark.range(100), spark.range(10)
+    joined = join_small(big, small, on="id", how="left_semi")
+    assert joined.count() == 10
+    assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()

@@ -78,3 +78,15 @@ def test_relative_paths_survive_uri_escaping(spark):
     df = read_csv(spark, root, recursiveFileLookup=True)
     got = df.select(relative_path(F.col("_metadata.file_path"), root)).first()[0]
     assert got == "dt=2025-01-01/part a+b é.csv"
+
+
+def test_part_files_with_only_a_header_or_blank_lines_are_counted(spark, tmp_path):
+    from ledgerloom.sources.csv import part_line_counts
+
+    day = tmp_path / "day1"
+    day.mkdir()
+    (day / "part-0.csv").write_text("a,b\n")
+    (day / "part-1.csv").write_text("a,b\n1,2\n   \n\n3,4\n")
+    (day / "notes.csv").write_text("a,b\n1,2\n")
+    rows = part_line_counts(spark, str(tmp_path)).collect()
+    assert {r["source_file"]: r["data_rows"] for r in rows} == {"day1/part-0.csv": 0, "day1/part-1.csv": 3}

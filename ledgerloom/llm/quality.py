@@ -138,17 +138,23 @@ def estimate_rules(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_ro
 def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with their columns unchanged.
 
-    Each rule is a filter of its own, cheapest rejection first, so later and dearer
-    signals are computed only for the rows that are left.  A null or empty text has no
+    A null or empty text has no
     words and is rejected as short.  Repeated rows are judged alike.
     """
     columns = docs.columns
     body = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), text_or_empty(text_col).alias("text"))
-    rest, present = with_words(body), set()
-    for estimate in estimate_rules(docs.select(F.col(text_col).alias("text")), rules):
-        rule = rules[estimate.name]
-        rest = _signalled(rest, rule.signals, present).where(~rule.rejects())
-    return rest.select(*[F.col("row")[c].alias(c) for c in columns])
+    rows = _signalled(with_words(body), tuple(SIGNALS), set())
+    judged = rows.select("row", _verdict(docs.select(F.col(text_col).alias("text")), rules).alias("kept"))
+    # Written first: a filter straight on the verdict would work out the words anew for every word.
+    return store(judged, "quality-verdicts").where("kept").select(*[F.col("row")[c].alias(c) for c in columns])
+
+
+def _verdict(texts: DataFrame, rules: Mapping[str, Rule]) -> Column:
+    """True unless a rule rejects; the rules run in their estimated order and stop at the first."""
+    verdict = F.when(F.lit(False), False)
+    for estimate in estimate_rules(texts, rules):
+        verdict = verdict.when(rules[estimate.name].rejects(), False)
+    return verdict.otherwise(True)
 
 
 def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,10 +165,7 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = with_words(docs.select(id_col, text_or_empty(text_col).alias("text")))
     rows = _signalled(rows, tuple(SIGNALS), set())
-    verdict = None
-    for estimate in estimate_rules(docs.select(F.col(text_col).alias("text"))):
-        rejects = RULES[estimate.name].rejects()
-        verdict = F.when(rejects, False) if verdict is None else verdict.when(rejects, False)
+    verdict = _verdict(docs.select(F.col(text_col).alias("text")), RULES)
     return rows.select(
         id_col,
         "n_words",
@@ -171,7 +174,7 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "n_dup_lines",
         "n_repeat_words",
         (RULES["short"].rejects() | RULES["repeated"].rejects()).alias("base_failed"),
-        verdict.otherwise(True).alias("kept"),
+        verdict.alias("kept"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.frames import documents, store
+from ledgerloom.llm.frames import documents, flag_members, store
 from ledgerloom.llm.wordhash import hashed_words, mix, shingles
 
 
@@ -138,40 +138,38 @@ def _profiled(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
 
 
 def _hashed_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per row of ``set_id`` and ``text`` the set's sorted hashes."""
+    """Per row of ``set_id`` and ``text`` the set's hashes; a text with another set has none."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, rows in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays([ids, _lists(rows)], ["set_id", "items"])
+            own = [r if _set_id(r) == i else r[:0] for i, r in zip(ids.to_pylist(), rows, strict=True)]
+            yield pa.RecordBatch.from_arrays([ids, _lists(own)], ["set_id", "items"])
 
     return docs.select("set_id", "text").mapInArrow(sets, "set_id long, items array<long>")
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of set ids ``a`` and ``b`` with their hashes ``of_a`` and ``of_b``."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` of set ids ``a`` and ``b`` with their items, sizes and whether they are ``linked``."""
     left = sets.select(F.col("set_id").alias("a"), F.col("items").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("items").alias("of_b"))
-    return pairs.join(left, "a").join(right, "b")
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` with ``linked``: whether their sets reach the similarity."""
-    common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return (
-        _with_sets(pairs, sets)
-        .select(*pairs.columns, common.alias("common"), both.alias("both"))
-        .select(*pairs.columns, (100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).alias("linked"))
+        pairs.join(left, "a")
+        .join(right, "b")
+        .withColumn("size_a", F.size("of_a"))
+        .withColumn("size_b", F.size("of_b"))
+        .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+        .withColumn("linked", F.expr(f"common * {100 + percent} >= {percent} * (size_a + size_b)"))
     )
 
 
-def _contested(rows: DataFrame, key: str) -> DataFrame:
-    """Rows of ``key``, ``set_id`` and ``label`` whose key holds several labels, and the key's rows ``n``."""
-    over = f"over (partition by {key})"
-    return (
-        rows.selectExpr("*", f"min(label) {over} as low", f"max(label) {over} as high", f"count(*) {over} as n")
-        .where("low != high")
-        .drop("low", "high")
-    )
+def _shared_keys(entries: DataFrame) -> DataFrame:
+    """Rows of ``key`` and ``set_id`` whose key several sets have, with its number of sets ``n``.
+
+    Keys are counted before their rows move, and rows of most other keys stay behind.
+    """
+    counts = store(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "ngram-keys")
+    maybe = flag_members(entries, F.col("key"), counts.select("key")).where("maybe").drop("maybe")
+    return maybe.join(counts, "key")
 
 
 def _hub_pairs(rows: DataFrame) -> DataFrame:
@@ -182,29 +180,61 @@ def _hub_pairs(rows: DataFrame) -> DataFrame:
     return pairs.where("a != b").distinct()
 
 
-def _edits(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """What sets each ``a`` apart from the hub ``b`` it was compared with, one difference a row.
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """Put how common an n-gram is into the upper bits of its hash, and sort each set by it."""
+    items = sets.select("set_id", F.explode("items").alias("item"))
+    counts = items.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
+    level = F.floor(12 * F.log2(F.coalesce("n", F.lit(1)))).cast("long")
+    ranked = F.shiftleft(level, 54).bitwiseOR(F.shiftrightunsigned("item", 10))
+    return items.join(counts, "item", "left").groupBy("set_id").agg(F.sort_array(F.collect_set(ranked)).alias("items"))
 
-    Let two sets be linked, but not both to the hub.  Then they differ from it in the same
-    way to a great part: in more than ``(1 - c) / 2`` of one's differences if the other is
-    not linked to the hub, where ``c`` is the share ``(100 - percent) / (100 + percent)``.
-    So the ``early`` differences of both, the first ones in any fixed order, have one in
-    common; if one of the two is linked to the hub, its early ones and any of the other's.
-    What a set has beyond the hub comes first, as unrelated sets share none of it.
+
+def _differences(compared: DataFrame, percent: int) -> DataFrame:
+    """What sets each ``a`` apart from its hub ``b``: the number ``edits`` and the ``first`` of them.
+
+    All sets of a hub have their differences in one order, rare ones first: n-grams that
+    the hub lacks, then those of the hub that are missing.  ``first`` holds all places at
+    which ``_unseen_pairs`` may need a match.
+    """
+    joint, apart = 100 + percent, 100 - percent
+    reach = f"floor(size_a * {apart} / {percent}) + 1"
+    both_far = f"ceil(({joint} * edits + {apart} * (size_a - size_b)) / {2 * joint})"
+    near_hub = f"{joint} * edits <= {apart} * (size_a + size_b + 2 * least(size_a, size_b) * 100 / {percent})"
+    places = f"case when not linked and {near_hub} then {reach} else greatest(0, least({both_far}, {reach})) end"
+    every = F.concat(F.array_except("of_a", "of_b"), F.reverse(F.array_except("of_b", "of_a")))
+    return compared.withColumn("edits", F.expr("size_a + size_b - 2 * common")).select(
+        "a", "b", "size_a", "linked", "edits", F.slice(every, F.lit(1), F.expr(places).cast("int")).alias("first")
+    )
+
+
+def _unseen_pairs(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with different ``label`` that may be linked though a hub does not show it.
+
+    Let x and y share a hub h, x not being linked to h.  If x and y are linked, so many
+    of their differences from h agree that the first one in common stands early in both:
+    x and y together have ``edits_x + edits_y`` differences, and all but ``(100 -
+    percent) / (100 + percent)`` of ``size_x + size_y`` must cancel out.
     """
-    edits = F.concat(F.sort_array(F.array_except("of_a", "of_b")), F.sort_array(F.array_except("of_b", "of_a")))
-    common = F.floor(F.col("size") * percent / (100 + percent))
+    joint, apart = 100 + percent, 100 - percent
+    rows = differences.select(
+        F.col("a").alias("set_id"), "label", "linked", "edits", F.col("size_a").alias("size"), "b",
+        F.posexplode("first").alias("place", "edit"),
+    ).withColumn("key", F.xxhash64("b", "edit")).drop("b", "edit")
+    contested = (
+        rows.groupBy("key")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.bool_and("linked").alias("all_linked"))
+        .where("low != high and not all_linked")
+        .select("key")
+    )
+    rows = store(rows.join(contested, "key", "left_semi"), "ngram-differences")
+    agree = f"{joint} * (x.edits + y.edits) - {apart} * (x.size + y.size)"
     return (
-        _with_sets(pairs, sets)
-        .select("a", "b", "label", "linked", edits.alias("edits"))
-        .select("a", "b", "label", "linked", F.size("edits").alias("size"), F.posexplode("edits").alias("place", "edit"))
-        .select(
-            F.xxhash64("b", "edit").alias("key"),
-            F.col("a").alias("set_id"),
-            "label",
-            "linked",
-            (F.col("place") <= F.col("size") - common).alias("early"),
-        )
+        rows.alias("x")
+        .join(rows.alias("y"), "key")
+        .where("x.label != y.label and not x.linked and (y.linked or x.set_id < y.set_id)")
+        .where(f"{2 * joint} * (x.edits - x.place) >= {agree} and {2 * joint} * (y.edits - y.place) >= {agree}")
+        .selectExpr("x.set_id as a", "y.set_id as b", "x.label as label_a", "y.label as label_b")
+        .distinct()
     )
 
 
@@ -223,43 +253,36 @@ def ngram_jaccard_components(
     reach.  A null, empty or blank text has an empty set and is a component of its own.
     Repeated rows and ids are kept; other columns are ignored.
 
-    No link between different sets is lost, and no group is compared pair by pair.
-    Linked sets share an index key (see ``Allocation``).  All sets of a key are compared
-    with one of them, its hub.  Those left unconnected can only be linked if they differ
-    from the hub in the same way, so these differences are the keys of the next round
-    (see ``_edits``), until no key holds sets of several components.  Equal sets are one node throughout.
-    Sets are told apart by a 64-bit hash.
+    No link that joins two groups is lost, and no group is compared pair by pair.  Linked
+    sets share an index key (see ``Allocation``).  All sets of a key are compared with one
+    of them, its hub.  Two that this leaves apart can only be linked if they differ from
+    the hub in the same way; the few that do are compared with each other (see
+    ``_unseen_pairs``).  Equal sets are one node throughout.  Sets are told apart by a
+    64-bit hash, n-grams of two sets by 54 bits.
     """
     profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
     nodes = store(
-        profile.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id")),
+        profile.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")),
         "ngram-sets",
     )
-    entries = profile.where("set_id is not null").select(F.explode("keys").alias("key"), "set_id")
-    shared = store(_contested(entries.withColumn("label", F.col("set_id")), "key"), "ngram-shared")
-    wanted = shared.select("set_id").distinct().join(nodes, "set_id")
+    shared = store(_shared_keys(nodes.select(F.explode("keys").alias("key"), "set_id")), "ngram-shared")
+    wanted = store(shared.select("set_id").distinct().join(nodes.select("set_id", "id"), "set_id"), "ngram-wanted")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    sets = store(_hashed_sets(wanted.join(texts, "id").dropDuplicates(["set_id"]), size), "ngram-items")
-
-    pairs, links = _hub_pairs(shared).withColumn("hub", F.lit(True)), None
-    while True:
-        compared = store(_compared(pairs, sets, percent), "ngram-pairs")
-        found = compared.where("linked").select("a", "b")
-        links = store(found if links is None else links.union(found), "ngram-links")
-        groups = store(connected_components(links), "ngram-groups")
-        labelled = compared.where("hub").join(groups.withColumnRenamed("node", "a"), "a", "left").select(
-            "a", "b", "linked", F.coalesce("component", "a").alias("label")
-        )
-        edits = store(_edits(_contested(labelled, "b").drop("n"), sets, percent), "ngram-edits")
-        if edits.isEmpty():
-            break
-        near = edits.where("linked and early").select("key", F.col("set_id").alias("b"), F.col("label").alias("other"))
-        far = edits.where("not linked").select("key", F.col("set_id").alias("a"), "label")
-        across = far.join(near, "key").where("label != other").select("a", "b").distinct()
-        rows = _contested(edits.where("early and not linked").select("key", "set_id", "label"), "key")
-        pairs = _hub_pairs(rows).withColumn("hub", F.lit(True)).union(across.withColumn("hub", F.lit(False)))
-    member = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
+    texts = flag_members(texts, F.xxhash64("id"), wanted.select(F.xxhash64("id").alias("id"))).where("maybe").drop("maybe")
+    hashed = store(_hashed_sets(wanted.join(texts, "id"), size), "ngram-hashes")
+    sets = store(_by_rarity(hashed), "ngram-items")
+
+    pairs = store(_differences(_compared(_hub_pairs(shared), sets, percent), percent), "ngram-pairs")
+    groups = store(connected_components(pairs.where("linked")), "ngram-groups")
+    labelled = pairs.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("label", F.coalesce("component", "a"))
+    unseen = _compared(_unseen_pairs(store(labelled, "ngram-labelled"), percent), sets, percent)
+    joined = connected_components(unseen.where("linked").select("label_a", "label_b"), "label_a", "label_b")
+    member = (
+        nodes.select("set_id", "id")
+        .join(groups.toDF("set_id", "label"), "set_id", "left")
+        .withColumn("label", F.coalesce("label", "set_id"))
+        .join(joined.toDF("label", "component"), "label", "left")
+        .select("set_id", "id", F.coalesce("component", "label").alias("component"))
     )
     smallest = member.groupBy("component").agg(F.min("id").alias("component_id"))
     by_set = member.join(smallest, "component").select("set_id", "component_id")

@@ -43,14 +43,15 @@ def band_starts(percent: int, upto: int) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=None)
-def allocate(smallest: int, largest: int, percent: int) -> Allocation | None:
-    """The cheapest allocation for sets of these sizes; None if no two different sets link.
+def allocate(smallest: int, both: int, percent: int) -> Allocation | None:
+    """The cheapest allocation for pairs of sets; None if no two different ones link.
 
+    ``smallest`` is the size of the smallest set, ``both`` the largest sum of two sizes.
     The cost is the expected number of index entries of a set: one per segment, and for
     the rare sets with too many empty segments the coarse segments with all their
     one-deletion neighbours.
     """
-    distance = 2 * largest * (100 - percent) // (100 + percent)
+    distance = both * (100 - percent) // (100 + percent)
     if not distance:
         return None
     coarse = distance // 2 + 1
@@ -58,10 +59,10 @@ def allocate(smallest: int, largest: int, percent: int) -> Allocation | None:
     def cost(slack: int) -> float:
         segments = distance + 1 + slack
         empty = segments * math.exp(-smallest / segments)
-        few = sum(math.exp(-empty) * empty**k / math.factorial(k) for k in range(slack + 1))
-        return segments + max(0.0, 1 - few) * (coarse + smallest)
+        too_many = math.erfc((slack + 0.5 - empty) / math.sqrt(2 * empty + 1e-9)) / 2
+        return segments + too_many * (coarse + smallest)
 
-    slack = min(range(40), key=cost)
+    slack = min(range(0, distance + 40, 1 + distance // 500), key=cost)
     return Allocation(distance + 1 + slack, slack, coarse)
 
 
@@ -79,7 +80,8 @@ def index_keys(values: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     for scheme in (band, band + 1):
         smallest = starts[max(scheme - 1, 0)]
-        plan = allocate(smallest, starts[scheme + 1] - 1, percent)
+        # Two sets of one band share the scheme above it, so here one set is below the band.
+        plan = allocate(smallest, starts[scheme] + starts[scheme + 1] - 2, percent)
         if plan is None:
             continue
         bounds = _cut(values, plan.segments)
@@ -162,6 +164,13 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _entries(profile: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``key`` and ``set_id`` once per set; only keys of ``repeated`` sets have to move for that."""
+    flagged = flag_members(profile.select("set_id", "keys"), F.col("set_id"), repeated)
+    once = flagged.where("maybe").groupBy("set_id").agg(F.any_value("keys").alias("keys"))
+    return flagged.where("not maybe").select("set_id", "keys").union(once).select(F.explode("keys").alias("key"), "set_id")
+
+
 def _shared_keys(entries: DataFrame) -> DataFrame:
     """Rows of ``key`` and ``set_id`` whose key several sets have, with its number of sets ``n``.
 
@@ -261,11 +270,9 @@ def ngram_jaccard_components(
     64-bit hash, n-grams of two sets by 54 bits.
     """
     profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
-    nodes = store(
-        profile.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")),
-        "ngram-sets",
-    )
-    shared = store(_shared_keys(nodes.select(F.explode("keys").alias("key"), "set_id")), "ngram-shared")
+    filled = profile.where("set_id is not null")
+    nodes = store(filled.groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "ngram-sets")
+    shared = store(_shared_keys(_entries(filled, nodes.where("copies > 1").select("set_id"))), "ngram-shared")
     wanted = store(shared.select("set_id").distinct().join(nodes.select("set_id", "id"), "set_id"), "ngram-wanted")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = flag_members(texts, F.xxhash64("id"), wanted.select(F.xxhash64("id").alias("id"))).where("maybe").drop("maybe")

@@ -12,7 +12,6 @@ SHINGLE = 8
 _BINS = 16
 # Bins whose minima make up each band key.  Every bin serves twice.
 _BANDS = [(2 * k, 2 * k + 1, (2 * k + 5) % _BINS, (2 * k + 10) % _BINS) for k in range(8)]
-_BIN_STARTS = [-(1 << 63) + b * ((1 << 64) // _BINS) for b in range(_BINS)]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
@@ -45,15 +44,20 @@ def band_keys(lines: DataFrame) -> DataFrame:
     bin_of = lambda h: F.shiftright(h, 60)
     minima = F.filter("_sorted", lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get("_sorted", i - 1))))
     hashed = hashed.withColumn("_minima", minima)
-    starts = F.array(*[F.lit(s).cast("long") for s in _BIN_STARTS])
-    signature = F.transform(
-        starts, lambda s: F.coalesce(F.get(F.filter("_minima", lambda m: m >= s), F.lit(0)), F.get("_minima", F.lit(0)))
+    # One bit per filled bin: the filled bins below a bin tell where its minimum stands.
+    filled = F.aggregate(
+        "_minima",
+        F.lit(0),
+        lambda bits, m: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1), (bin_of(m) + _BINS // 2).cast("int"))),
     )
+    hashed = hashed.withColumn("_filled", filled)
+    below = [F.bit_count(F.col("_filled").bitwiseAND(F.lit((1 << b) - 1))) for b in range(_BINS)]
+    signature = F.array(*[F.coalesce(F.get("_minima", n), F.get("_minima", F.lit(0))) for n in below])
     hashed = hashed.withColumn("_signature", signature)
     keys = [
         F.xxhash64(F.lit(k), *[F.get("_signature", F.lit(b)) for b in bins]) for k, bins in enumerate(_BANDS)
     ]
-    return hashed.withColumn("keys", F.array(*keys)).drop("_words", "_hashes", "_sorted", "_minima", "_signature")
+    return hashed.withColumn("keys", F.array(*keys)).drop("_words", "_hashes", "_sorted", "_minima", "_filled", "_signature")
 
 
 def _shingle_set(line: Column) -> Column:

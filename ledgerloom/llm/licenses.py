@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,57 +25,58 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# label | keyword | how texts write the name | its page, if it has one of its own.
+# label | keywords | how texts write the name | its page, if it has one of its own.
+# Whatever way the name is written, one of the keywords stands in it.
 # The first license is the most specific: of two that match the same place, it stays.
 LICENSES = r"""
-agpl-3.0 | affero | (?:GNU )?Affero General Public License(?:,? v(?:ersion)? ?3(?:\.0)?)?|AGPL-?v?3(?:\.0)? | gnu\.org/licenses/agpl
-lgpl-2.1 | lesser | (?:GNU )?Lesser General Public License,? v(?:ersion)? ?2\.1|LGPL-?v?2\.1 | gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1
-lgpl-3.0 | lesser | (?:GNU )?Lesser General Public License,? v(?:ersion)? ?3(?:\.0)?|LGPL-?v?3(?:\.0)? | gnu\.org/licenses/lgpl-3
-lgpl | lesser | (?:GNU )?Lesser General Public License|GNU Library General Public License | gnu\.org/licenses/lgpl
-gfdl-1.3 | documentation | (?:GNU )?Free Documentation License(?:,? v(?:ersion)? ?1\.\d)? | gnu\.org/licenses/fdl
-gpl-2.0 | public license | (?:GNU )?General Public License,? v(?:ersion)? ?2(?:\.0)? | gnu\.org/licenses/(?:old-licenses/)?gpl-2
-gpl-3.0 | public license | (?:GNU )?General Public License,? v(?:ersion)? ?3(?:\.0)? | gnu\.org/licenses/gpl-3
-gpl | public license | GNU General Public License|GNU GPL | gnu\.org/licenses/gpl
-apache-1.1 | apache | Apache (?:Software )?License,? v(?:ersion)? ?1\.1 | apache\.org/licenses/LICENSE-1\.1
-apache-2.0 | apache | Apache (?:Software )?License,? v(?:ersion)? ?2(?:\.0)?|Apache-2\.0 | apache\.org/licenses/LICENSE-2\.0
-apache | apache | Apache (?:Software )?License | apache\.org/licenses
-cc-by-nc-nd | cc by | CC[ -]BY[ -]NC[ -]ND(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nc-nd
-cc-by-nc-sa | cc by | CC[ -]BY[ -]NC[ -]SA(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nc-sa
-cc-by-nc | cc by | CC[ -]BY[ -]NC(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nc/
-cc-by-nd | cc by | CC[ -]BY[ -]ND(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nd
-cc-by-sa | cc by | CC[ -]BY[ -]SA(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-sa
-cc-by | cc by | CC[ -]BY(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by/
+agpl-3.0 | affero general, agpl | (?:GNU )?Affero General Public License(?:,? v(?:ersion)? ?3(?:\.0)?)?|AGPL-?v?3(?:\.0)? | gnu\.org/licenses/agpl
+lgpl-2.1 | lesser general, lgpl | (?:GNU )?Lesser General Public License,? v(?:ersion)? ?2\.1|LGPL-?v?2\.1 | gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1
+lgpl-3.0 | lesser general, lgpl | (?:GNU )?Lesser General Public License,? v(?:ersion)? ?3(?:\.0)?|LGPL-?v?3(?:\.0)? | gnu\.org/licenses/lgpl-3
+lgpl | lesser general, gnu library general | (?:GNU )?Lesser General Public License|GNU Library General Public License | gnu\.org/licenses/lgpl
+gfdl-1.3 | documentation license | (?:GNU )?Free Documentation License(?:,? v(?:ersion)? ?1\.\d)? | gnu\.org/licenses/fdl
+gpl-2.0 | general public license | (?:GNU )?General Public License,? v(?:ersion)? ?2(?:\.0)? | gnu\.org/licenses/(?:old-licenses/)?gpl-2
+gpl-3.0 | general public license | (?:GNU )?General Public License,? v(?:ersion)? ?3(?:\.0)? | gnu\.org/licenses/gpl-3
+gpl | general public license, gnu gpl | GNU General Public License|GNU GPL | gnu\.org/licenses/gpl
+apache-1.1 | apache license, apache software license | Apache (?:Software )?License,? v(?:ersion)? ?1\.1 | apache\.org/licenses/LICENSE-1\.1
+apache-2.0 | apache license, apache software license, apache-2.0 | Apache (?:Software )?License,? v(?:ersion)? ?2(?:\.0)?|Apache-2\.0 | apache\.org/licenses/LICENSE-2\.0
+apache | apache license, apache software license | Apache (?:Software )?License | apache\.org/licenses
+cc-by-nc-nd | cc by, cc-by | CC[ -]BY[ -]NC[ -]ND(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nc-nd
+cc-by-nc-sa | cc by, cc-by | CC[ -]BY[ -]NC[ -]SA(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nc-sa
+cc-by-nc | cc by, cc-by | CC[ -]BY[ -]NC(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nc/
+cc-by-nd | cc by, cc-by | CC[ -]BY[ -]ND(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-nd
+cc-by-sa | cc by, cc-by | CC[ -]BY[ -]SA(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by-sa
+cc-by | cc by, cc-by | CC[ -]BY(?:[ -]\d\.\d)? | creativecommons\.org/licenses/by/
 cc0-1.0 | cc0 | CC0(?:[ -]1\.0)?(?: Universal)? | creativecommons\.org/publicdomain/zero
-cc-by-nc | attribution | Creative Commons Attribution[- ]Non-?Commercial(?: \d\.\d)? |
-cc-by-sa | attribution | Creative Commons Attribution[- ]Share-?Alike(?: \d\.\d)? |
-cc-by | attribution | Creative Commons Attribution(?: \d\.\d)? |
-mit-0 | mit | MIT No Attribution(?: License)?|MIT-0 | opensource\.org/licenses?/mit-0
-mit | mit | (?:The )?MIT License | opensource\.org/licenses?/mit
-bsd-2-clause | bsd | (?:Simplified|FreeBSD|2-clause) BSD License|BSD[ -]2[ -]Clause(?: License)? | opensource\.org/licenses?/bsd-2-clause
-bsd-3-clause | bsd | (?:New|Revised|Modified|3-clause) BSD License|BSD[ -]3[ -]Clause(?: License)? | opensource\.org/licenses?/bsd-3-clause
-bsd-4-clause | bsd | (?:Original|4-clause) BSD License|BSD[ -]4[ -]Clause(?: License)? |
-bsd | bsd | BSD[- ](?:style )?License | opensource\.org/licenses?/bsd
-mpl-1.1 | mozilla | Mozilla Public License,? v(?:ersion)? ?1\.1 | mozilla\.org/MPL/1\.1
-mpl-2.0 | mozilla | Mozilla Public License,? v(?:ersion)? ?2(?:\.0)? | mozilla\.org/(?:en-US/)?MPL/2\.0
-mpl | mozilla | Mozilla Public License | mozilla\.org/MPL
-epl-1.0 | eclipse | Eclipse Public License(?: -)?,? v(?:ersion)? ?1\.0 | eclipse\.org/legal/epl-v10
-epl-2.0 | eclipse | Eclipse Public License(?: -)?,? v(?:ersion)? ?2\.0 | eclipse\.org/legal/epl-2
-epl | eclipse | Eclipse Public License | eclipse\.org/legal/epl
-cddl-1.0 | development | Common Development and Distribution License | opensource\.org/licenses?/cddl
-eupl-1.2 | union | European Union Public Licen[cs]e | joinup\.ec\.europa\.eu/[a-z/]*eupl
-isc | isc | (?:The )?ISC License | opensource\.org/licenses?/isc
-zlib | zlib | (?:The )?zlib(?:/libpng)? License | opensource\.org/licenses?/zlib
-unlicense | unlicense | The Unlicense|free and unencumbered software | unlicense\.org
-wtfpl | want to | Do What The F\w+ You Want To Public License | wtfpl\.net
-artistic-2.0 | artistic | Artistic License(?:,? v?(?:ersion)? ?2\.0)? | opensource\.org/licenses?/artistic
-boost-1.0 | boost | Boost Software License | boost\.org/LICENSE_1_0
-python-2.0 | python | Python Software Foundation License|PSF License | docs\.python\.org/[0-9a-z/]*license
-postgresql | postgresql | (?:The )?PostgreSQL Licen[cs]e | opensource\.org/licenses?/postgresql
-ofl-1.1 | font | SIL Open Font License(?:,? v?(?:ersion)? ?1\.1)? | scripts\.sil\.org/ofl
-odbl-1.0 | database | Open (?:Data Commons Open )?Database License | opendatacommons\.org/licenses/odbl
-odc-by-1.0 | commons | Open Data Commons Attribution License | opendatacommons\.org/licenses/by
-openrail | responsible | (?:Open )?Responsible AI License|OpenRAIL(?:-M)? |
-all-rights-reserved | rights | All rights reserved |
+cc-by-nc | creative commons attribution | Creative Commons Attribution[- ]Non-?Commercial(?: \d\.\d)? |
+cc-by-sa | creative commons attribution | Creative Commons Attribution[- ]Share-?Alike(?: \d\.\d)? |
+cc-by | creative commons attribution | Creative Commons Attribution(?: \d\.\d)? |
+mit-0 | mit no attribution, mit-0 | MIT No Attribution(?: License)?|MIT-0 | opensource\.org/licenses?/mit-0
+mit | mit license | (?:The )?MIT License | opensource\.org/licenses?/mit
+bsd-2-clause | bsd license, bsd 2, bsd-2 | (?:Simplified|FreeBSD|2-clause) BSD License|BSD[ -]2[ -]Clause(?: License)? | opensource\.org/licenses?/bsd-2-clause
+bsd-3-clause | bsd license, bsd 3, bsd-3 | (?:New|Revised|Modified|3-clause) BSD License|BSD[ -]3[ -]Clause(?: License)? | opensource\.org/licenses?/bsd-3-clause
+bsd-4-clause | bsd license, bsd 4, bsd-4 | (?:Original|4-clause) BSD License|BSD[ -]4[ -]Clause(?: License)? |
+bsd | bsd license, bsd-license, style license | BSD[- ](?:style )?License | opensource\.org/licenses?/bsd
+mpl-1.1 | mozilla public license | Mozilla Public License,? v(?:ersion)? ?1\.1 | mozilla\.org/MPL/1\.1
+mpl-2.0 | mozilla public license | Mozilla Public License,? v(?:ersion)? ?2(?:\.0)? | mozilla\.org/(?:en-US/)?MPL/2\.0
+mpl | mozilla public license | Mozilla Public License | mozilla\.org/MPL
+epl-1.0 | eclipse public license | Eclipse Public License(?: -)?,? v(?:ersion)? ?1\.0 | eclipse\.org/legal/epl-v10
+epl-2.0 | eclipse public license | Eclipse Public License(?: -)?,? v(?:ersion)? ?2\.0 | eclipse\.org/legal/epl-2
+epl | eclipse public license | Eclipse Public License | eclipse\.org/legal/epl
+cddl-1.0 | distribution license | Common Development and Distribution License | opensource\.org/licenses?/cddl
+eupl-1.2 | union public licen | European Union Public Licen[cs]e | joinup\.ec\.europa\.eu/[a-z/]*eupl
+isc | isc license | (?:The )?ISC License | opensource\.org/licenses?/isc
+zlib | zlib license, libpng license | (?:The )?zlib(?:/libpng)? License | opensource\.org/licenses?/zlib
+unlicense | unlicense, unencumbered software | The Unlicense|free and unencumbered software | unlicense\.org
+wtfpl | want to public license | Do What The F\w+ You Want To Public License | wtfpl\.net
+artistic-2.0 | artistic license | Artistic License(?:,? v?(?:ersion)? ?2\.0)? | opensource\.org/licenses?/artistic
+boost-1.0 | boost software license | Boost Software License | boost\.org/LICENSE_1_0
+python-2.0 | foundation license, psf license | Python Software Foundation License|PSF License | docs\.python\.org/[0-9a-z/]*license
+postgresql | postgresql licen | (?:The )?PostgreSQL Licen[cs]e | opensource\.org/licenses?/postgresql
+ofl-1.1 | open font license | SIL Open Font License(?:,? v?(?:ersion)? ?1\.1)? | scripts\.sil\.org/ofl
+odbl-1.0 | database license | Open (?:Data Commons Open )?Database License | opendatacommons\.org/licenses/odbl
+odc-by-1.0 | commons attribution license | Open Data Commons Attribution License | opendatacommons\.org/licenses/by
+openrail | responsible ai license, openrail | (?:Open )?Responsible AI License|OpenRAIL(?:-M)? |
+all-rights-reserved | all rights reserved | All rights reserved |
 proprietary | proprietary | proprietary (?:and|or|&) confidential |
 """
 
@@ -83,35 +87,54 @@ _FORMS = (
     ("page", r"https?://(?:www\.)?{page}[^\s<>\"')]*", 0.9),
     ("name", r"(?<![A-Za-z0-9])(?:{name})(?![A-Za-z0-9])", 0.7),
 )
-_GATE = r"(?i)licen[cs]e|(?<![0-9a-z])cc[^0-9a-z]?(?:by|0)|creativecommons|rights reserved|proprietary|encumbered|gnu gpl"
 
 
 @dataclass(frozen=True)
 class Signature:
-    """``rank`` orders the rules, 0 first; ``keyword`` must stand in a text for the rule to run."""
+    """``rank`` orders the rules, 0 first; one of ``keywords`` stands in every text that the rule matches."""
 
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: str
     score: float
     rank: int
 
 
+def _fixed_start(pattern: str) -> str:
+    """The text that all matches of a page's pattern begin with."""
+    return re.match(r"(?:\\\.|[\w/-])+(?![?*])", pattern)[0].replace("\\.", ".")
+
+
 def signatures() -> list[Signature]:
     """The rules: every license in every way that texts refer to it, in order of priority."""
     rows = [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
     found = []
     for form, around, score in _FORMS:
-        for label, keyword, name, *page in rows:
+        for label, keywords, name, *page in rows:
             page = "".join(page).strip(" |")
             if form == "page" and not page:
                 continue
             pattern = around.format(label=label.replace(".", r"\."), name=name.rstrip(" |"), page=page)
-            gate = {"tag": "spdx", "page": page.split("\\")[0].split("/")[0]}.get(form, keyword)
-            found.append(Signature(label, gate.lower(), f"(?i){pattern}", score, len(found)))
+            if form == "tag":
+                keywords_here = ["spdx-license-identifier"]
+            elif form == "page":
+                keywords_here = [_fixed_start(page).lower()]
+            else:
+                keywords_here = keywords.split(", ")
+            found.append(Signature(label, tuple(keywords_here), f"(?i){pattern}", score, len(found)))
     return found
 
 
+def _may_match(lowered: Column) -> Column:
+    """Whether a text in lower case holds a rule's keyword or may hold a phrase: a few searches for all."""
+    # Most keywords and phrases hold a form of the word license.
+    needed = {"licen" if "licen" in k else k for s in signatures() for k in s.keywords}
+    needed = sorted(k for k in needed if not any(other != k and other in k for other in needed))
+    phrases = [_GAP.join(phrase.split()) for phrase in PHRASES if "licen" not in phrase]
+    found = [F.contains(lowered, F.lit(k)) for k in needed] + [lowered.rlike(p) for p in phrases]
+    return reduce(or_, found)
+
+
 def _places_of(words: Column, phrase: str, label: str) -> Column:
     want = phrase.split()
     rest = F.array(*map(F.lit, want))
@@ -129,11 +152,11 @@ def _phrase_places(words: Column) -> Column:
 
 
 def _detections(text: Column) -> Column:
-    """Spans of all rules whose keyword stands in ``text``; the kind names rule and label."""
+    """Spans of all rules with a keyword in ``text``; the kind names rule and label."""
     rules = F.array(
         *[
             F.struct(
-                F.lit(s.keyword).alias("keyword"),
+                F.array(*map(F.lit, s.keywords)).alias("keywords"),
                 F.lit(s.pattern).alias("pattern"),
                 F.lit(s.label).alias("label"),
                 F.lit(s.rank).alias("rank"),
@@ -141,7 +164,8 @@ def _detections(text: Column) -> Column:
             for s in signatures()
         ]
     )
-    due = F.filter(rules, lambda r: F.contains(F.col("_lowered"), r["keyword"]) & F.rlike(text, r["pattern"]))
+    held = lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("_lowered"), k))
+    due = F.filter(rules, lambda r: held(r) & F.rlike(text, r["pattern"]))
     return F.flatten(F.transform(due, lambda r: match_spans(text, r["pattern"], r["label"], r["rank"])))
 
 
@@ -158,12 +182,11 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     with these three names are replaced.
     """
     text = text_or_empty(text_col)
-    gated = text.rlike(_GATE)
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    found = docs.withColumns(
+    found = docs.withColumn("_small", F.lower(text)).withColumns(
         {
             "license_words": F.regexp_count(text, F.lit(f"{_WORD}+")).cast("long"),
-            "_lowered": F.when(gated, lowered),
+            "_lowered": F.when(_may_match(F.col("_small")), lowered),
         }
     ).withColumn("_words", F.regexp_extract_all("_lowered", F.lit(f"{_WORD}+"), F.lit(0)))
     places = F.when(F.size("_words") > 0, _phrase_places(F.col("_words")))
@@ -181,7 +204,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "license_places": F.coalesce("_places", no_places),
             "license_spans": F.coalesce(survivors, F.array().cast(SPAN)),
         }
-    ).drop("_lowered", "_words", "_places", "_spans")
+    ).drop("_small", "_lowered", "_words", "_places", "_spans")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

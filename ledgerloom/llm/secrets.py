@@ -14,7 +14,8 @@ ASSIGNMENT = (
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_STRING = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 # A run of 20 or more base64 characters: often a secret, as often a file name or a checksum.
-OPAQUE_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+# One that is itself given a value is a setting's name.
+OPAQUE_STRING = r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?!\x20*=["']?[A-Za-z0-9+/_-]|\x20+=\x20)={0,2}"""
 # What names an account or a place to log in: it makes an opaque string next to it a credential.
 IDENTIFIER = r"""(?i)(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]+"""
 ENDPOINT = r"(?i)(?:https?|jdbc:[a-z]+|s3|ftp|amqp|mongodb|redis|postgres(?:ql)?)://[A-Za-z0-9._:@-]+"

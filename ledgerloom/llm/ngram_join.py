@@ -307,7 +307,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The rows of ``docs`` that stand for their near-duplicate group, columns unchanged.
 
     The row with the smallest id of each group stays; rows that repeat that id stay too.
+    Rows without an id cannot be told apart and all stay.
     """
     groups = ngram_jaccard_components(docs, id_col, text_col, **options)
     kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    return docs.join(kept, id_col, "left_semi").union(docs.where(F.col(id_col).isNull()))

@@ -1,8 +1,9 @@
-"""Training texts that hold benchmark items, also edited ones: shared n-grams, then alignment."""
+"""Training texts that hold benchmark items, also edited ones: shared word groups, then alignment."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -12,37 +13,52 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import documents, flag_members, store
 from ledgerloom.llm.quality import with_words
-from ledgerloom.llm.wordhash import hashed_words, shingles
+from ledgerloom.llm.wordhash import hashed_words, mix
 from ledgerloom.sources.tables import read_table
 
 _FILTER_BITS = 1 << 23
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
-def _ngrams(texts: DataFrame, size: int, bits: np.ndarray | None = None) -> DataFrame:
-    """``id``, word number ``pos`` and hash ``seed`` of the n-grams of ``id`` and ``text`` rows.
+# Places of a seed's words, by their number: between them up to one word a gap may be left out.
+_PLACES = {
+    1: [(0,)],
+    2: [(0, 1), (0, 2)],
+    3: [(0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 2, 4), (0, 1, 4), (0, 3, 4)],
+}
 
-    With ``bits``, only n-grams whose bit in that filter is set.
+
+def _seeds(texts: DataFrame, kinds: list[int], bits: np.ndarray | None = None) -> DataFrame:
+    """``id``, word number ``pos`` and hash ``seed`` of the seeds of ``id`` and ``text`` rows.
+
+    ``kinds`` has the numbers of words that seeds may have.  With ``bits``, only seeds
+    whose bit in that filter is set.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column(1)):
-                seeds, bounds = shingles(words, size)
-                if bits is None:
-                    at = np.arange(len(seeds))
-                else:
-                    place = seeds % np.uint64(_FILTER_BITS)
-                    at = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-                row = np.searchsorted(bounds, at, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(row + words.first_row)),
-                        pa.array(at - bounds[row], pa.int64()),
-                        pa.array(seeds[at].view(np.int64)),
-                    ],
-                    ["id", "pos", "seed"],
-                )
+                for places in (p for kind in kinds for p in _PLACES[kind]):
+                    count = max(0, len(words.hashes) - places[-1])
+                    seeds = np.full(count, len(places), np.uint64)
+                    for k in places:
+                        seeds = (seeds + words.hashes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
+                    seeds = mix(seeds)
+                    at = np.arange(count)
+                    if bits is not None:
+                        place = seeds & np.uint64(_FILTER_BITS - 1)
+                        at = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+                    row = np.searchsorted(words.bounds, at, side="right") - 1
+                    within = at + places[-1] < words.bounds[row + 1]
+                    at, row = at[within], row[within]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(row + words.first_row)),
+                            pa.array(at - words.bounds[row], pa.int64()),
+                            pa.array(seeds[at].view(np.int64)),
+                        ],
+                        ["id", "pos", "seed"],
+                    )
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", "text").mapInArrow(found, f"id {kind}, pos long, seed long")
@@ -105,7 +121,7 @@ def _scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 )
             score, end = align(*sides)
             yield pd.DataFrame(
-                {"id": part["id"], "item": part["item"], "score": score, "last_word": part["start"] + end - 1}
+                {"id": part["id"], "item": part["item"], "length": part["length"], "score": score, "last_word": part["start"] + end - 1}
             )
 
 
@@ -116,7 +132,6 @@ def contaminated(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
-    size: int = 4,
     threshold: float = 0.5,
 ) -> DataFrame:
     """Pairs of a text and a benchmark item that it holds, whole or edited.
@@ -125,46 +140,58 @@ def contaminated(
     local alignment matches, less its errors; at least ``threshold``) and ``last_word``
     (where the passage ends, in words from 0).
 
-    Every ``size``-word sequence of an item is a seed, save those far more frequent in
-    the texts than the item's other ones: these are turns of phrase.  A text that holds a
-    seed is aligned, in lower case, with the item around the place with most seeds.  Items of fewer than
-    ``size`` words are found in texts that consist of them alone.  Null and empty texts
-    and items match nothing; an empty table on either side gives no rows; repeated rows
-    count once, and rows without an id are left out.
+    Every place of a text that shares enough seeds with an item is aligned with it, in
+    lower case.  Seeds are groups of two or three words in order, with gaps, and so many
+    are asked for as any passage with a score of 0.5 or of ``threshold``, if higher, must
+    share: ``E`` errors spoil at most ``E / 2`` of the pairs of neighbouring matches and
+    ``2 * E / 3`` of the triples.  Under a ``threshold`` of 0.5 some passages can be missed.
+    Items of fewer than four words are only found whole.  Null and empty texts and items
+    match nothing; an empty table on either side gives no rows; repeated rows count once,
+    and rows without an id are left out.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text")).where("id is not null")
     items = benchmark.select(F.col(item_col).alias("id"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
-    items = items.where("id is not null").dropDuplicates(["id"])
-    seeds = store(_ngrams(items, size).select(F.col("id").alias("item"), F.col("pos").alias("at"), "seed"), "item-seeds")
-    hits = store(_ngrams(texts, size, _seed_filter(seeds)).join(seeds, "seed"), "seed-hits")
-    frequency = hits.groupBy("item", "seed").agg(F.count("*").alias("n"))
-    usual = frequency.groupBy("item").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    rare = frequency.join(usual, "item").where("n <= 8 * usual").select("item", "seed")
-    shift = F.col("pos") - F.col("at")
+    items = with_words(items.where("id is not null").dropDuplicates(["id"])).withColumn("length", F.size("words"))
+    kind = F.expr("case when length = 1 then 1 when length = 3 or length >= 13 then 3 else 2 end")
+    items = store(items.where("length > 0").select("id", "text", "length", kind.alias("kind")), "benchmark-items")
+    kinds = sorted(r["kind"] for r in items.select("kind").distinct().collect())
+    of_items = reduce(DataFrame.union, [_seeds(items.where(F.col("kind") == k), [k]) for k in kinds or [1]])
+    sizes = items.select(F.col("id").alias("item"), "length", "kind")
+    # No passage over the threshold is longer than its reach, so each lies within two neighbouring stretches.
+    reach = F.ceil(F.col("length") * (3 - 2 * min(threshold, 1.0))).cast("long")
+    seeds = store(
+        of_items.select(F.col("id").alias("item"), F.col("pos").alias("at"), "seed")
+        .distinct()
+        .join(sizes, "item")
+        .withColumn("reach", reach),
+        "item-seeds",
+    )
+    least = max(threshold, 0.5)
+    needed = F.when(F.col("length") < 4, 1).when(F.col("kind") == 2, F.col("length") * least - 1)
+    needed = needed.otherwise(F.col("length") * (4 * least - 1) / 3 - 2)
+    stretch = F.floor(F.col("pos") / F.col("reach"))
     places = (
-        hits.join(rare, ["item", "seed"])
-        .groupBy("id", "item", F.floor(shift / 32).alias("near"))
-        .agg(F.count("*").alias("n"), F.min(shift).alias("low"), F.max(shift).alias("high"))
-        .groupBy("id", "item")
-        .agg(F.max(F.struct("n", "low", "high")).alias("best"))
+        _seeds(texts, kinds, _seed_filter(seeds))
+        .join(seeds, "seed")
+        .select("id", "item", "at", "length", "kind", "reach", F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+        .where("stretch >= 0")
+        .groupBy("id", "item", "length", "kind", "reach", "stretch")
+        .agg(F.size(F.collect_set("at")).alias("n"))
+        .where(F.col("n") >= needed - 1e-6)
     )
-    found = store(places.select("id", "item", "best.low", "best.high"), "item-places")
+    found = store(places.select("id", "item", "length", "reach", "stretch"), "item-places")
     held = with_words(flag_members(texts, F.xxhash64("id"), found.select(F.xxhash64("id").alias("h"))).where("maybe"))
-    item_words = with_words(items).select(F.col("id").alias("item"), F.col("text").alias("item_text"), F.size("words").alias("length"))
-    margin = F.lit(8) + F.floor(F.col("length") / 4)
-    start = F.greatest(F.lit(0), F.col("low") - margin).cast("int")
-    stop = (F.col("high") + F.col("length") + margin).cast("int")
+    start = (F.col("stretch") * F.col("reach")).cast("int")
+    window = F.array_join(F.slice("words", start + 1, (2 * F.col("reach")).cast("int")), " ")
     windows = (
-        found.join(item_words, "item")
+        found.join(items.select(F.col("id").alias("item"), F.col("text").alias("item_text")), "item")
         .join(held.select("id", "words"), "id")
-        .select(
-            "id", "item", "item_text", start.alias("start"), F.array_join(F.slice("words", start + 1, stop - start), " ").alias("window")
-        )
+        .select("id", "item", "item_text", "length", start.alias("start"), window.alias("window"))
     )
-    kinds = f"id {texts.schema['id'].dataType.simpleString()}, item {items.schema['id'].dataType.simpleString()}"
+    columns = f"id {texts.schema['id'].dataType.simpleString()}, item {items.schema['id'].dataType.simpleString()}"
     return (
-        windows.mapInPandas(_scored, f"{kinds}, score double, last_word long")
-        .where(F.col("score") >= threshold)
+        windows.mapInPandas(_scored, f"{columns}, length int, score double, last_word long")
+        .where((F.col("score") >= threshold) & (F.expr("length >= 4 or score = 1")))
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
         .agg(F.max("score").alias("score"), F.max_by("last_word", "score").alias("last_word"))
     )

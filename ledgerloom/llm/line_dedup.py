@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.frames import documents, flag_members, store, text_or_empty
+from ledgerloom.llm.ngram_join import linked_groups, shared_keys
 
 SHINGLE = 8
 _BINS = 16
@@ -75,9 +75,9 @@ def repeated_lines(
 
     Lines whose character 8-gram sets have a Jaccard similarity of ``percent`` per cent
     or more are linked, and of each component the line that comes first (by id, then
-    place) stays.  MinHash bands propose the pairs: a line is compared with two others of
-    each band it shares, so groups of any size cost a fixed number of comparisons per
-    line.  Lines under ``min_chars`` characters are never compared.
+    place) stays.  MinHash bands propose the pairs.  Lines that share a band are compared
+    with one of them, and those that this leaves apart with each other if they differ from
+    it in the same way (see ``linked_groups``).  Lines under ``min_chars`` characters are never compared.
     """
     lines = _lines(docs, id_col, text_col, min_chars)
     identified = lines.withColumn("line_id", F.xxhash64("line"))
@@ -87,35 +87,17 @@ def repeated_lines(
         .agg(F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")),
         "line-classes",
     )
-    per_key = "over (partition by key)"
-    shared = store(
-        distinct.select(F.explode("keys").alias("key"), "line_id")
-        .selectExpr("line_id", f"min(line_id) {per_key} as low", f"max(line_id) {per_key} as high")
-        .where("low != high")
-        .select("line_id", F.explode(F.array("low", "high")).alias("hub"))
-        .where("line_id != hub")
-        .select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b"))
-        .distinct(),
-        "line-pairs",
-    )
+    shared = store(shared_keys(distinct.select(F.explode("keys").alias("key"), F.col("line_id").alias("set_id"))), "line-keys")
     wanted = distinct.select("line_id", "first.doc", "first.pos").join(
-        shared.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line_id", "left_semi"
+        shared.select(F.col("set_id").alias("line_id")).distinct(), "line_id", "left_semi"
     )
     places = store(wanted, "line-places")
     texts = flag_members(identified, F.xxhash64("doc", "pos"), places.select(F.xxhash64("doc", "pos").alias("place")))
-    # Pairs travel with their lines: a line is far smaller than its set of shingles.
     at = places.select(F.struct("doc", "pos", "line_id").alias("_at"))
     same = F.struct("doc", "pos", "line_id").eqNullSafe(F.col("_at"))
-    known = store(
-        texts.where("maybe").join(at, same, "left_semi").dropDuplicates(["line_id"]).select("line_id", "line"), "line-texts"
-    )
-    sides = shared.join(known.toDF("a", "line_a"), "a").join(known.toDF("b", "line_b"), "b")
-    sides = sides.select("a", "b", _shingle_set(F.col("line_a")).alias("of_a"), _shingle_set(F.col("line_b")).alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    links = sides.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both")).where(
-        100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
-    )
-    groups = connected_components(links).withColumnRenamed("node", "line_id")
+    known = texts.where("maybe").join(at, same, "left_semi").dropDuplicates(["line_id"])
+    sets = known.select(F.col("line_id").alias("set_id"), _shingle_set(F.col("line")).alias("items"))
+    groups = linked_groups(shared, sets, percent).withColumnRenamed("set_id", "line_id")
     classes = distinct.join(groups, "line_id", "left").where("copies > 1 or component is not null")
     classes = classes.select("line_id", "first", F.coalesce("component", "line_id").alias("component"))
     kept = classes.groupBy("component").agg(F.min("first").alias("kept"))

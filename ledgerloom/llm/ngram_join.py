@@ -171,7 +171,7 @@ def _entries(profile: DataFrame, repeated: DataFrame) -> DataFrame:
     return flagged.where("not maybe").select("set_id", "keys").union(once).select(F.explode("keys").alias("key"), "set_id")
 
 
-def _shared_keys(entries: DataFrame) -> DataFrame:
+def shared_keys(entries: DataFrame) -> DataFrame:
     """Rows of ``key`` and ``set_id`` whose key several sets have, with its number of sets ``n``.
 
     Keys are counted before their rows move, and rows of most other keys stay behind.
@@ -247,6 +247,26 @@ def _unseen_pairs(differences: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def linked_groups(shared: DataFrame, hashed: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``component`` of the sets that links join to others.
+
+    ``shared`` has the keys of the sets as ``shared_keys`` returns them, ``hashed`` each
+    set's ``items``.  Of the sets that share a key, no link that joins two groups is lost.
+    """
+    sets = store(_by_rarity(hashed), "ngram-items")
+    pairs = store(_differences(_compared(_hub_pairs(shared), sets, percent), percent), "ngram-pairs")
+    groups = store(connected_components(pairs.where("linked")), "ngram-groups")
+    labelled = pairs.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("label", F.coalesce("component", "a"))
+    unseen = _compared(_unseen_pairs(store(labelled, "ngram-labelled"), percent), sets, percent)
+    joined = store(
+        connected_components(unseen.where("linked").select("label_a", "label_b"), "label_a", "label_b").toDF("label", "joined"),
+        "ngram-joined",
+    )
+    # A set without a link to its hub is its own label, and may still be joined to others.
+    labels = groups.toDF("set_id", "label").union(joined.select("label", "label")).distinct()
+    return labels.join(joined, "label", "left").select("set_id", F.coalesce("joined", "label").alias("component"))
+
+
 def ngram_jaccard_components(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -272,24 +292,16 @@ def ngram_jaccard_components(
     profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
     filled = profile.where("set_id is not null")
     nodes = store(filled.groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "ngram-sets")
-    shared = store(_shared_keys(_entries(filled, nodes.where("copies > 1").select("set_id"))), "ngram-shared")
+    shared = store(shared_keys(_entries(filled, nodes.where("copies > 1").select("set_id"))), "ngram-shared")
     wanted = store(shared.select("set_id").distinct().join(nodes.select("set_id", "id"), "set_id"), "ngram-wanted")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = flag_members(texts, F.xxhash64("id"), wanted.select(F.xxhash64("id").alias("id"))).where("maybe").drop("maybe")
     hashed = store(_hashed_sets(wanted.join(texts, "id"), size), "ngram-hashes")
-    sets = store(_by_rarity(hashed), "ngram-items")
-
-    pairs = store(_differences(_compared(_hub_pairs(shared), sets, percent), percent), "ngram-pairs")
-    groups = store(connected_components(pairs.where("linked")), "ngram-groups")
-    labelled = pairs.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("label", F.coalesce("component", "a"))
-    unseen = _compared(_unseen_pairs(store(labelled, "ngram-labelled"), percent), sets, percent)
-    joined = connected_components(unseen.where("linked").select("label_a", "label_b"), "label_a", "label_b")
+    groups = linked_groups(shared, hashed, percent)
     member = (
         nodes.select("set_id", "id")
-        .join(groups.toDF("set_id", "label"), "set_id", "left")
-        .withColumn("label", F.coalesce("label", "set_id"))
-        .join(joined.toDF("label", "component"), "label", "left")
-        .select("set_id", "id", F.coalesce("component", "label").alias("component"))
+        .join(groups, "set_id", "left")
+        .select("set_id", "id", F.coalesce("component", "set_id").alias("component"))
     )
     smallest = member.groupBy("component").agg(F.min("id").alias("component_id"))
     by_set = member.join(smallest, "component").select("set_id", "component_id")

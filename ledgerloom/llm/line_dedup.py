@@ -21,16 +21,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataF
     ).where(F.length(F.btrim("line")) >= min_chars)
 
 
-def _signature_hashes(line: Column) -> Column:
-    """Hashes of the character shingles that begin a word; of all shingles in unspaced text."""
-    anchored = F.transform(
-        F.col("_words"),
-        lambda w, i: F.xxhash64(F.substring(F.concat_ws(" ", w, F.get("_words", i + 1), F.get("_words", i + 2)), 1, SHINGLE)),
-    )
-    every = F.transform(
-        F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{1,{SHINGLE}}}))"), F.lit(1)), lambda s: F.xxhash64(s)
-    )
-    return F.when(F.length(line) > 20 * F.size("_words"), every).otherwise(anchored)
+def _shingle_hashes(line: Column) -> Column:
+    """Hashes of all character shingles of a line; a shorter line is its own shingle."""
+    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.transform(F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(every), lambda s: F.xxhash64(s))
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
@@ -39,8 +33,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
     The hashes are sorted and their range cut into bins; a bin's minimum is one MinHash
     value, and an empty bin takes the next bin's.
     """
-    hashed = lines.withColumn("_words", F.split("line", " ", -1)).withColumn("_hashes", _signature_hashes(F.col("line")))
-    hashed = hashed.withColumn("_sorted", F.sort_array("_hashes"))
+    hashed = lines.withColumn("_sorted", F.sort_array(_shingle_hashes(F.col("line"))))
     bin_of = lambda h: F.shiftright(h, 60)
     minima = F.filter("_sorted", lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get("_sorted", i - 1))))
     hashed = hashed.withColumn("_minima", minima)
@@ -57,15 +50,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
     keys = [
         F.xxhash64(F.lit(k), *[F.get("_signature", F.lit(b)) for b in bins]) for k, bins in enumerate(_BANDS)
     ]
-    return hashed.withColumn("keys", F.array(*keys)).drop("_words", "_hashes", "_sorted", "_minima", "_filled", "_signature")
-
-
-def _shingle_set(line: Column) -> Column:
-    """Hashes of all distinct character shingles of a line; a shorter line is its own shingle."""
-    every = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(
-        F.transform(F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(every), lambda s: F.xxhash64(s))
-    )
+    return hashed.withColumn("keys", F.array(*keys)).drop("_sorted", "_minima", "_filled", "_signature")
 
 
 def repeated_lines(
@@ -96,7 +81,7 @@ def repeated_lines(
     at = places.select(F.struct("doc", "pos", "line_id").alias("_at"))
     same = F.struct("doc", "pos", "line_id").eqNullSafe(F.col("_at"))
     known = texts.where("maybe").join(at, same, "left_semi").dropDuplicates(["line_id"])
-    sets = known.select(F.col("line_id").alias("set_id"), _shingle_set(F.col("line")).alias("items"))
+    sets = known.select(F.col("line_id").alias("set_id"), F.array_distinct(_shingle_hashes(F.col("line"))).alias("items"))
     groups = linked_groups(shared, sets, percent).withColumnRenamed("set_id", "line_id")
     classes = distinct.join(groups, "line_id", "left").where("copies > 1 or component is not null")
     classes = classes.select("line_id", "first", F.coalesce("component", "line_id").alias("component"))

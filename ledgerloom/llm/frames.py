@@ -50,14 +50,13 @@ def flag_members(df: DataFrame, key: Column, members: DataFrame, name: str = "ma
     """
     place = lambda h: F.pmod(h, F.lit(_FILTER_WORDS)).cast("int")
     bit = lambda h: F.pmod(F.shiftright(h, 16), F.lit(64)).cast("int")
-    member, hashed = F.xxhash64(members.columns[0]), F.col("_hash")
-    bitmap = members.groupBy(place(member).alias("_place")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(member))).alias("_bits")
+    member, hashed = F.xxhash64(members.columns[0]), F.col("hash")
+    bitmap = members.groupBy(place(member).alias("place")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(member))).alias("bits")
     )
     return (
-        df.withColumn("_hash", F.xxhash64(key))
-        .withColumn("_place", place(hashed))
-        .join(F.broadcast(bitmap), "_place", "left")
-        .withColumn(name, F.coalesce(F.call_function("bit_get", "_bits", bit(hashed)) == 1, F.lit(False)))
-        .drop("_place", "_bits", "_hash")
+        df.select(F.struct("*").alias("row"), F.xxhash64(key).alias("hash"))
+        .withColumn("place", place(hashed))
+        .join(F.broadcast(bitmap), "place", "left")
+        .select("row.*", F.coalesce(F.call_function("bit_get", "bits", bit(hashed)) == 1, F.lit(False)).alias(name))
     )

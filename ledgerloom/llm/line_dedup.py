@@ -82,7 +82,7 @@ def repeated_lines(
     same = F.struct("doc", "pos", "line_id").eqNullSafe(F.col("_at"))
     known = texts.where("maybe").join(at, same, "left_semi").dropDuplicates(["line_id"])
     sets = known.select(F.col("line_id").alias("set_id"), F.array_distinct(_shingle_hashes(F.col("line"))).alias("items"))
-    groups = linked_groups(shared, sets, percent).withColumnRenamed("set_id", "line_id")
+    groups = linked_groups(shared, store(sets, "line-shingles"), percent).withColumnRenamed("set_id", "line_id")
     classes = distinct.join(groups, "line_id", "left").where("copies > 1 or component is not null")
     classes = classes.select("line_id", "first", F.coalesce("component", "line_id").alias("component"))
     kept = classes.groupBy("component").agg(F.min("first").alias("kept"))

@@ -189,30 +189,26 @@ def _hub_pairs(rows: DataFrame) -> DataFrame:
     return pairs.where("a != b").distinct()
 
 
-def _by_rarity(sets: DataFrame) -> DataFrame:
-    """Put how common an n-gram is into the upper bits of its hash, and sort each set by it."""
-    items = sets.select("set_id", F.explode("items").alias("item"))
-    counts = items.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
-    level = F.floor(12 * F.log2(F.coalesce("n", F.lit(1)))).cast("long")
-    ranked = F.shiftleft(level, 54).bitwiseOR(F.shiftrightunsigned("item", 10))
-    return items.join(counts, "item", "left").groupBy("set_id").agg(F.sort_array(F.collect_set(ranked)).alias("items"))
-
-
 def _differences(compared: DataFrame, percent: int) -> DataFrame:
-    """What sets each ``a`` apart from its hub ``b``: the number ``edits`` and the ``first`` of them.
+    """How each ``a`` differs from its hub ``b``: the number ``edits`` and one ``keys`` entry for each.
 
-    All sets of a hub have their differences in one order, rare ones first: n-grams that
-    the hub lacks, then those of the hub that are missing.  ``first`` holds all places at
-    which ``_unseen_pairs`` may need a match.
+    ``places`` tells how many of them, in any order that all sets of the hub share,
+    ``_unseen_pairs`` may have to look at.
     """
     joint, apart = 100 + percent, 100 - percent
     reach = f"floor(size_a * {apart} / {percent}) + 1"
     both_far = f"ceil(({joint} * edits + {apart} * (size_a - size_b)) / {2 * joint})"
     near_hub = f"{joint} * edits <= {apart} * (size_a + size_b + 2 * least(size_a, size_b) * 100 / {percent})"
     places = f"case when not linked and {near_hub} then {reach} else greatest(0, least({both_far}, {reach})) end"
-    every = F.concat(F.array_except("of_a", "of_b"), F.reverse(F.array_except("of_b", "of_a")))
-    return compared.withColumn("edits", F.expr("size_a + size_b - 2 * common")).select(
-        "a", "b", "size_a", "linked", "edits", F.slice(every, F.lit(1), F.expr(places).cast("int")).alias("first")
+    every = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    return (
+        compared.withColumn("edits", F.expr("size_a + size_b - 2 * common"))
+        .withColumn("places", F.expr(places).cast("int"))
+        .where("places > 0")
+        .select(
+            F.xxhash64("a", "b").alias("pair"), "a", "label", "linked", "edits", "places", F.col("size_a").alias("size"),
+            F.transform(every, lambda edit: F.xxhash64("b", edit)).alias("keys"),
+        )
     )
 
 
@@ -222,20 +218,28 @@ def _unseen_pairs(differences: DataFrame, percent: int) -> DataFrame:
     Let x and y share a hub h, x not being linked to h.  If x and y are linked, so many
     of their differences from h agree that the first one in common stands early in both:
     x and y together have ``edits_x + edits_y`` differences, and all but ``(100 -
-    percent) / (100 + percent)`` of ``size_x + size_y`` must cancel out.
+    percent) / (100 + percent)`` of ``size_x + size_y`` must cancel out.  Rare
+    differences stand first; those that no other set has lead to nothing and only count.
     """
     joint, apart = 100 + percent, 100 - percent
-    rows = differences.select(
-        F.col("a").alias("set_id"), "label", "linked", "edits", F.col("size_a").alias("size"), "b",
-        F.posexplode("first").alias("place", "edit"),
-    ).withColumn("key", F.xxhash64("b", "edit")).drop("b", "edit")
+    common = shared_keys(differences.select(F.explode("keys").alias("key"), F.col("pair").alias("set_id")))
+    ordered = common.groupBy(F.col("set_id").alias("pair")).agg(F.sort_array(F.collect_set(F.struct("n", "key"))).alias("ranked"))
+    rows = (
+        differences.drop("keys")
+        .join(ordered, "pair")
+        .select("a", "label", "linked", "edits", "size", "places", F.size("ranked").alias("others"), F.posexplode("ranked").alias("place", "edit"))
+        .withColumn("place", F.expr("edits - others + place"))
+        .where("place < places")
+        .select(F.col("a").alias("set_id"), "label", "linked", "edits", "size", "place", "edit.key")
+    )
+    rows = store(rows, "ngram-places")
     contested = (
         rows.groupBy("key")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.bool_and("linked").alias("all_linked"))
         .where("low != high and not all_linked")
         .select("key")
     )
-    rows = store(rows.join(contested, "key", "left_semi"), "ngram-differences")
+    rows = rows.join(contested, "key", "left_semi")
     agree = f"{joint} * (x.edits + y.edits) - {apart} * (x.size + y.size)"
     return (
         rows.alias("x")
@@ -247,17 +251,26 @@ def _unseen_pairs(differences: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def linked_groups(shared: DataFrame, hashed: DataFrame, percent: int) -> DataFrame:
+def linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``component`` of the sets that links join to others.
 
-    ``shared`` has the keys of the sets as ``shared_keys`` returns them, ``hashed`` each
-    set's ``items``.  Of the sets that share a key, no link that joins two groups is lost.
+    ``shared`` has the keys of the sets as ``shared_keys`` returns them, ``sets`` each
+    set's ``items``; both are read several times.  Of the sets that share a key, no link
+    that joins two groups is lost.  Differences from a hub are looked at only where its
+    other sets are not all in one group yet and some are not linked to it.
     """
-    sets = store(_by_rarity(hashed), "ngram-items")
-    pairs = store(_differences(_compared(_hub_pairs(shared), sets, percent), percent), "ngram-pairs")
+    pairs = store(_compared(_hub_pairs(shared), sets, percent).select("a", "b", "linked"), "ngram-pairs")
     groups = store(connected_components(pairs.where("linked")), "ngram-groups")
     labelled = pairs.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("label", F.coalesce("component", "a"))
-    unseen = _compared(_unseen_pairs(store(labelled, "ngram-labelled"), percent), sets, percent)
+    unsettled = (
+        labelled.groupBy("b")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.bool_and("linked").alias("all_linked"))
+        .where("low != high and not all_linked")
+        .select("b")
+    )
+    rest = labelled.join(unsettled, "b", "left_semi").select("a", "b", "label")
+    differences = store(_differences(_compared(rest, sets, percent), percent), "ngram-differences")
+    unseen = _compared(_unseen_pairs(differences, percent), sets, percent)
     joined = store(
         connected_components(unseen.where("linked").select("label_a", "label_b"), "label_a", "label_b").toDF("label", "joined"),
         "ngram-joined",
@@ -287,7 +300,7 @@ def ngram_jaccard_components(
     of them, its hub.  Two that this leaves apart can only be linked if they differ from
     the hub in the same way; the few that do are compared with each other (see
     ``_unseen_pairs``).  Equal sets are one node throughout.  Sets are told apart by a
-    64-bit hash, n-grams of two sets by 54 bits.
+    64-bit hash, and so are n-grams.
     """
     profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
     filled = profile.where("set_id is not null")
@@ -296,7 +309,7 @@ def ngram_jaccard_components(
     wanted = store(shared.select("set_id").distinct().join(nodes.select("set_id", "id"), "set_id"), "ngram-wanted")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = flag_members(texts, F.xxhash64("id"), wanted.select(F.xxhash64("id").alias("id"))).where("maybe").drop("maybe")
-    hashed = store(_hashed_sets(wanted.join(texts, "id"), size), "ngram-hashes")
+    hashed = store(_hashed_sets(wanted.join(texts, "id"), size).where("size(items) > 0"), "ngram-hashes")
     groups = linked_groups(shared, hashed, percent)
     member = (
         nodes.select("set_id", "id")

@@ -25,7 +25,7 @@ _CACHED_WORDS = 300_000
 _NEVER = 1 << 60
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def symbol_bytes() -> dict[str, int]:
     """Vocabulary files write printable bytes as themselves and the others from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -45,7 +45,7 @@ class BpeAutomaton:
     """
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]):
-        symbols = _byte_of_symbol()
+        symbols = symbol_bytes()
         self.special = special
         self.labels: dict[int, bytes] = {
             i: bytes(symbols[c] for c in token) for token, i in vocab.items() if token not in special

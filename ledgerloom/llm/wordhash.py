@@ -35,7 +35,7 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def _scales(n: int) -> tuple[np.ndarray, np.ndarray]:
+def scales(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     global _powers, _inverses
     if len(_powers) < n:
@@ -95,7 +95,7 @@ def hashed_words(texts: pa.Array) -> Iterator[Words]:
         begins[edges] = word[edges]
         at = np.flatnonzero(begins)
         if len(at):
-            powers, inverses = _scales(len(part))
+            powers, inverses = scales(len(part))
             sums = np.add.reduceat(_VALUES[part] * powers[: len(part)], at) * inverses[at]
         else:
             sums = np.zeros(0, np.uint64)

@@ -19,7 +19,8 @@ from ledgerloom.llm.bpe import symbol_bytes
 from ledgerloom.llm.frames import documents, store
 
 BROADCAST_PAIRS = 4_000_000
-_SLICE = 64  # texts encoded at a time
+_SLICE = 32  # texts per batch of results
+_KNOWN_WORDS = 400_000
 
 
 def gallop(sought: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -129,37 +130,101 @@ class TokenizerPair:
         piece = self.b.id_to_piece(i)
         if code := re.fullmatch("<0x([0-9A-F]{2})>", piece):
             return bytes([int(code[1], 16)])
-        return piece.replace("▁", " ").encode()
+        return piece.replace("\u2581", " ").encode()
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids by A and by B of each text with a space before it; none where bytes are lost."""
-        spaced = [" " + t for t in texts]
-        by_a = self.a.encode_batch(spaced, add_special_tokens=False)
-        by_b = self.b.encode(texts, num_threads=1)
-        for text, plain, a, b in zip(spaced, texts, by_a, by_b, strict=True):
-            whole = text.encode()
-            same = plain and self.side_a.spell(a.ids) == whole == self.side_b.spell(b)
-            yield (a.ids, b) if same else ([], [])
+    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        """Ids by A and by B of the text with a space before it; none where bytes are lost."""
+        a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        b, whole = self.b.encode(text), (" " + text).encode()
+        return (a, b) if text and self.side_a.spell(a) == whole == self.side_b.spell(b) else ([], [])
 
 
-@lru_cache(maxsize=1)
-def tokenizer_pair(path_a: str, path_b: str) -> TokenizerPair:
-    """One pair per Python process."""
-    return TokenizerPair(path_a, path_b)
+# Aligned tokens of one text or word: how many of A, of B and groups, the linked id pairs as
+# bytes of 64-bit numbers, and the groups as text.
+Groups = tuple[int, int, int, bytes, str]
+
 
+def groups_of(pair: TokenizerPair, a: np.ndarray, b: np.ndarray, cuts: np.ndarray) -> list[Groups]:
+    """Align the tokens of a text, then part the result at the byte offsets ``cuts``, the last one its end.
 
-def groups_digest(pair: TokenizerPair, a: np.ndarray, b: np.ndarray, found: Alignment) -> str:
-    """SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-    if not len(a):
-        return ""
+    Both tokenizers must end a token at every cut.
+    """
+    ends_a, ends_b = np.cumsum(pair.side_a.sizes[a]), np.cumsum(pair.side_b.sizes[b])
+    found = align(ends_a, ends_b)
+    links = (a[found.links_a] << 32 | b[found.links_b]).tobytes()
     marks_a, marks_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     marks_a[found.ends_a], marks_b[found.ends_b] = 1, 2
     # Tokens stand by group, those of A first.
     group_a, group_b = np.cumsum(marks_a) - marks_a, (np.cumsum(marks_b) - marks_b) // 2
     order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
     places = np.concatenate([3 * a + marks_a, 3 * (b + len(pair.side_a.labels)) + marks_b])[order]
-    text = "".join(map(pair.written.__getitem__, places.tolist()))
-    return hashlib.sha256(text[:-1].encode()).hexdigest()
+    names = list(map(pair.written.__getitem__, places.tolist()))
+    upto_a, upto_b = (np.searchsorted(ends, cuts, side="right") for ends in (ends_a, ends_b))
+    upto_group = np.searchsorted(ends_a[found.ends_a], cuts, side="right")
+    upto_link = 8 * np.searchsorted(found.links_a, upto_a)
+    counts = (np.diff(upto, prepend=0).tolist() for upto in (upto_a, upto_b, upto_group))
+    at_link, at_name = [0, *upto_link.tolist()], [0, *(upto_a + upto_b).tolist()]
+    spans = (map(slice, at[:-1], at[1:]) for at in (at_link, at_name))
+    return [(x, y, g, links[p], "".join(names[q])) for x, y, g, p, q in zip(*counts, *spans, strict=True)]
+
+
+class Aligner:
+    """Aligns texts word by word, and remembers the words.
+
+    A word is a run of spaces with what follows up to the next space.  Both tokenizers end
+    a token before a space that follows a visible character, so words can be encoded
+    apart; all new words of some texts are encoded in one go.  A text where that may not hold,
+    as a space follows other white space or the text ends in white space, is encoded
+    whole, and so is one that loses bytes.
+    """
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        self.known: dict[str, Groups] = {}
+        inner = re.compile(r"\S ")
+        labels = (x.decode("utf-8", "ignore") for side in (pair.side_a, pair.side_b) for x in side.labels)
+        self.apart = not any(map(inner.search, labels))
+        self.words = re.compile(" +[^ ]+")
+        self.unclear = re.compile(r"[^\S ] |\s$")
+
+    def _whole(self, text: str) -> list[Groups]:
+        a, b = (np.array(x, np.int64) for x in self.pair.encode(text))
+        return groups_of(self.pair, a, b, np.array([len(text.encode()) + 1])) if len(a) else []
+
+    def _learn(self, words: dict[str, None]) -> bool:
+        """Align new words, all in one go; False if bytes are lost."""
+        a, b = (np.array(x, np.int64) for x in self.pair.encode("".join(words)[1:]))
+        if len(a):
+            cuts = np.cumsum([len(w.encode()) for w in words])
+            self.known.update(zip(words, groups_of(self.pair, a, b, cuts), strict=True))
+        return len(a) > 0
+
+    def parts(self, texts: list[str]) -> list[list[Groups]]:
+        """For each text the alignments that make up its own, in order; none if it has no tokens."""
+        split = [
+            self.words.findall(" " + t) if t and self.apart and not self.unclear.search(t) else [] for t in texts
+        ]
+        if len(self.known) > _KNOWN_WORDS:
+            self.known.clear()
+        known = self.known
+        new = {w: None for words in split for w in words if w not in known}
+        if new and not self._learn(new):
+            for words in split:
+                if rest := {w: None for w in words if w not in known}:
+                    self._learn(rest)
+        out = []
+        for text, words in zip(texts, split, strict=True):
+            try:
+                out.append([known[w] for w in words] or (self._whole(text) if text else []))
+            except KeyError:
+                out.append(self._whole(text))
+        return out
+
+
+@lru_cache(maxsize=1)
+def aligner(path_a: str, path_b: str) -> Aligner:
+    """One per Python process."""
+    return Aligner(TokenizerPair(path_a, path_b))
 
 
 _STATIC = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -169,17 +234,18 @@ def _aligned(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """Per row of ``id`` and ``text`` its counts, and its distinct linked id pairs with how often each occurs."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(path_a, path_b)
+        tool = aligner(path_a, path_b)
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 part = batch.slice(at, _SLICE)
                 rows = []
-                for ids_a, ids_b in pair.encode([t or "" for t in part.column(1).to_pylist()]):
-                    a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
-                    found = align(np.cumsum(pair.side_a.sizes[a]), np.cumsum(pair.side_b.sizes[b]))
-                    links, times = np.unique(a[found.links_a] << 32 | b[found.links_b], return_counts=True)
-                    digest = groups_digest(pair, a, b, found)
-                    rows.append((len(a), len(b), len(found.ends_a), len(found.links_a), digest, links, times.astype(np.int32)))
+                for found in tool.parts([text or "" for text in part.column(1).to_pylist()]):
+                    n_a, n_b, n_groups, linked, written = zip(*found or [(0, 0, 0, b"", "")], strict=True)
+                    links, times = np.unique(np.frombuffer(b"".join(linked), np.int64), return_counts=True)
+                    groups = "".join(written)[:-1]
+                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    n_links = int(times.sum())
+                    rows.append((sum(n_a), sum(n_b), sum(n_groups), n_links, digest, links, times.astype(np.int32)))
                 columns = [pa.array(list(c)) for c in zip(*rows, strict=True)]
                 names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links", "times"]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)

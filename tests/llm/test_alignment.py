@@ -15,6 +15,9 @@ TEXTS = plain.ODD_TEXTS + [
     "The quick brown fox <|endoftext|> </s> <unk>",
     "▁ is lost by one of them",
     "nul \x00 byte",
+    " starts and ends with spaces  ",
+    "a\n b \nc\x1c d\u3000 e",
+    "don't stop 3.14 x=1;y don't  stop",
     "The quick brown fox",
     "The quick brown fox",
 ]
@@ -23,9 +26,9 @@ TEXTS = plain.ODD_TEXTS + [
 def expected(texts):
     """Every field from token byte ranges compared pair by pair."""
     folder = os.environ["TOKENIZER_DIR"]
-    pair = alignment.tokenizer_pair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    pair = alignment.TokenizerPair(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     rows = []
-    for a, b in pair.encode([t or "" for t in texts]):
+    for a, b in (pair.encode(t or "") for t in texts):
         spans = []
         for ids, labels in ((a, pair.side_a.labels), (b, pair.side_b.labels)):
             ends = np.cumsum([len(labels[i]) for i in ids]).tolist()

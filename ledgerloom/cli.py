@@ -52,9 +52,9 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
 
 
 def _jobs() -> dict:
-    from ledgerloom.jobs import checks, conversions, files, incremental, loads, profiles, reports
+    from ledgerloom.jobs import checks, conversions, customers, files, incremental, loads, profiles, reports
 
-    modules = (checks, conversions, files, incremental, loads, profiles, reports)
+    modules = (checks, conversions, customers, files, incremental, loads, profiles, reports)
     return {
         name: getattr(m, name)
         for m in modules

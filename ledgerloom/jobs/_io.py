@@ -54,9 +54,9 @@ def fresh_warehouse(spark: SparkSession, job: str) -> tuple[Warehouse, str]:
 
 
 def staged_tables(
-    spark: SparkSession, source_dir: str, tables: list[str], job: str, run_dir: str | None = None
+    spark: SparkSession, source_dir: str, tables: list[str] | None, job: str, run_dir: str | None = None
 ) -> dict[str, DataFrame]:
-    """Build and validate ``tables`` (and their parents) without writing any target.
+    """Build and validate ``tables`` (default: all; and their parents) without writing any target.
 
     Returns the classified rows per table, staged under ``run_dir`` (default: a
     fresh run folder); the rows a load would keep have a NULL ``_rule``.

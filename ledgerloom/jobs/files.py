@@ -30,3 +30,10 @@ def read_transaction_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerloom.sources.csv_lines import parse_lines_by_header
 
     return parse_lines_by_header(read_table(spark, source_dir, RAW_LINES), SOURCE_HEADER)
+
+
+def read_csv_drop_malformed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed part files' lines with as many fields as their own header, mapped by it; other lines are dropped."""
+    rows = read_transaction_csv(spark, source_dir)
+    names = [c for c in rows.columns if c not in ("source_file", "line_number", "malformed")]
+    return rows.where("not malformed").select(*names, "source_file")

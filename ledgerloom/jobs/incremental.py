@@ -6,8 +6,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs._io import all_sources, campaign_changes, fresh_warehouse
-from ledgerloom.plans import incremental
+from ledgerloom.jobs._io import all_sources, campaign_changes, campaign_source, fresh_warehouse
+from ledgerloom.plans import incremental, reconciliation
 from ledgerloom.plans.load import run_load
 from ledgerloom.settings import DEFAULT_LOAD_TS
 
@@ -54,3 +54,16 @@ def campaign_upsert_merge(
     """The loaded campaign table after merging the change feed by key."""
     warehouse, _ = _loaded(spark, source_dir, "campaign_upsert_merge", load_ts)
     return incremental.merge_changes(spark, warehouse, campaign_changes(spark, source_dir), since, load_ts)
+
+
+def campaign_source_reconciliation(
+    spark: SparkSession,
+    source_dir: str,
+    since: _dt.datetime = DEFAULT_SINCE,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+) -> DataFrame:
+    """Campaign records that are missing from the merged table or differ from the source's newest version."""
+    warehouse, _ = _loaded(spark, source_dir, "campaign_source_reconciliation", load_ts)
+    changes = campaign_changes(spark, source_dir)
+    incremental.merge_changes(spark, warehouse, changes, since, load_ts)
+    return reconciliation.campaign_mismatches(warehouse, campaign_source(spark, source_dir).unionByName(changes))

@@ -57,6 +57,17 @@ def load_run_metrics(spark: SparkSession, source_dir: str, load_ts: _dt.datetime
     return warehouse.read(METRICS_TABLE)
 
 
+def transaction_corrections_load(
+    spark: SparkSession, source_dir: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS
+) -> DataFrame:
+    """Transactions sent again with other values, appended to the loaded table in their latest version."""
+    from ledgerloom.plans.corrections import append_corrections
+
+    warehouse, run_dir = fresh_warehouse(spark, "transaction_corrections_load")
+    run_load(spark, all_sources(spark, source_dir), warehouse, load_ts, ["transactions"], run_dir=run_dir)
+    return append_corrections(warehouse, raw_transactions(spark, source_dir), load_ts)
+
+
 # ------------------------------------------------------------ table operations
 
 def _file_day(column: str = "source_file"):

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs._io import staged_tables
+from ledgerloom.jobs._io import all_sources, built_table, staged_tables
 from ledgerloom.operators.joins import join_small
 from ledgerloom.plans.specs import BANKING_SPECS
+from ledgerloom.settings import new_run_dir
 
 
 def _kept(staged: dict[str, DataFrame], table: str) -> DataFrame:
@@ -54,3 +55,29 @@ def campaign_subscription_rates(spark: SparkSession, source_dir: str) -> DataFra
         F.count(F.lit(1)).cast("bigint").alias("contacts"),
         F.count_if(F.col("subscribed_deposit")).cast("bigint").alias("subscribed"),
     ).withColumn("subscription_rate", F.col("subscribed") / F.col("contacts"))
+
+
+def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source rows behind every row that a full load sets aside, to fix and send again.
+
+    Written as Parquet with one folder per table and rule, from which it is read back.
+    """
+    from ledgerloom.plans.quarantine import set_aside_sources
+
+    path = new_run_dir(spark, "quarantine_report")
+    staged = staged_tables(spark, source_dir, None, "quarantine_report", path)
+    report = set_aside_sources(staged, all_sources(spark, source_dir))
+    report.write.partitionBy("table_name", "rule").parquet(f"{path}/report")
+    return spark.read.schema(report.schema).parquet(f"{path}/report").select(
+        "table_name", "rule", "row_key", "source_values", "copies"
+    )
+
+
+def campaign_lead_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of each loaded campaign contact to take the deposit, from what is known before the call."""
+    from ledgerloom.plans.lead_scoring import contact_features, cross_fitted_scores
+
+    path = new_run_dir(spark, "campaign_lead_scoring")
+    contacts = built_table(spark, source_dir, "marketing_campaign_deposit", "campaign_lead_scoring")
+    contact_features(contacts).write.parquet(f"{path}/features")
+    return cross_fitted_scores(spark.read.parquet(f"{path}/features"), f"{path}/models")

@@ -41,3 +41,11 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path

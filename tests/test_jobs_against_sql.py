@@ -70,18 +70,6 @@ def test_job_matches_sql(spark, sf_small, name):
 ODD_DATA_JOBS = sorted(JOBS)
 
 
-@pytest.fixture(scope="session")
-def odd_dir():
-    import os
-
-    from tests.conftest import data_root
-
-    path = os.path.join(data_root(), "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd tables")
-    return path
-
-
 @pytest.mark.parametrize("name", ODD_DATA_JOBS)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), odd_dir, BY_QUERY[name])

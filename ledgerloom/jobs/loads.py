@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,22 @@ def transaction_corrections_load(
     return append_corrections(warehouse, raw_transactions(spark, source_dir), load_ts)
 
 
+def warehouse_rollback(
+    spark: SparkSession,
+    source_dir: str,
+    load_ts: _dt.datetime = DEFAULT_LOAD_TS,
+    good_until: _dt.date = _dt.date(2025, 2, 28),
+) -> DataFrame:
+    """Customers after a full load of the files up to ``good_until``, a second one of all files, and its rollback."""
+    warehouse, run_dir = fresh_warehouse(spark, "warehouse_rollback")
+    every = all_sources(spark, source_dir)
+    good = replace(every, transactions_raw=every.transactions_raw.where(_file_day() <= F.lit(good_until)))
+    run_load(spark, good, warehouse, load_ts, run_dir=f"{run_dir}/good")
+    run_load(spark, every, warehouse, load_ts, run_dir=f"{run_dir}/bad")
+    warehouse.roll_back()
+    return warehouse.read("customers").drop("created_at", "updated_at")
+
+
 # ------------------------------------------------------------ table operations
 
 def _file_day(column: str = "source_file"):
@@ -111,8 +128,7 @@ def reload_table(
     exactly the new rows, with its definition unchanged.
 
     The earlier contents are a load of the files up to ``earlier_day``.  The
-    second reload reads its rows back from the target itself, which the warehouse
-    stages before overwriting.
+    second reload reads its rows back from the target itself.
     """
     from ledgerloom.plans.load import Sources
 

@@ -11,9 +11,8 @@ window, no collected group.
   replay of the same changes add nothing.
 * ``changed_rows`` returns the newest version of keys the target already has,
   for the caller to review or merge.
-* ``merge_changes`` rewrites the table with new keys inserted and changed keys
-  replaced; it stages the merged table before overwriting, because the target
-  is one of its inputs.
+* ``merge_changes`` writes a new version of the table with new keys inserted and
+  changed keys replaced.
 """
 
 from __future__ import annotations
@@ -147,9 +146,7 @@ def merge_changes(
 
     Chosen versions that break the table rules are not applied (the key keeps
     its current row) and go to the ``quarantine_changes`` table with the rule.
-    The merged table is staged, then reloaded into place; a failure before the
-    reload leaves the old table untouched, and the staged copy survives a
-    failure during it.
+    The old table stays readable until the merged one is complete.
     """
     target = warehouse.read(TABLE)
     chosen = latest_changes(changes, since).withColumn(KEY, F.col(KEY).cast("bigint"))
@@ -163,5 +160,5 @@ def merge_changes(
     applied = warehouse.conform(TABLE, applied, audit)
     untouched = join_small(target, applied.select(KEY), on=KEY, how="left_anti")
     merged = untouched.unionByName(applied)
-    warehouse.reload(TABLE, merged, stage=True)
+    warehouse.reload(TABLE, merged)
     return warehouse.read(TABLE)

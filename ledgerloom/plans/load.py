@@ -13,7 +13,8 @@ Flow of one run (``run_load``):
    In ``fail`` mode any set-aside row stops the run here, before the first
    target is written.
 4. Targets are reloaded parents first from the staged rows; the write's own
-   observation counts the rows loaded.
+   observation counts the rows loaded.  All tables become visible together: a load
+   that fails midway leaves the earlier ones as they were.
 
 Per table: rows_extracted = rows_loaded + rows_rejected + duplicates_removed.
 """
@@ -264,13 +265,15 @@ def run_load(
                     f"{t} ({metrics[t].rows_rejected})" for t in bad
                 )
             )
+        with warehouse.together():
+            for table in order:
+                current = table
+                spec = warehouse.specs[table]
+                kept = staged[table].where(F.col(RULE_COL).isNull()).select(*spec.column_names)
+                obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
+                warehouse.reload(table, kept, defaults=audit, observation=obs, stage=False)
+                metrics[table].rows_loaded = int(obs.get["rows"])
         for table in order:
-            current = table
-            spec = warehouse.specs[table]
-            kept = staged[table].where(F.col(RULE_COL).isNull()).select(*spec.column_names)
-            obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
-            warehouse.reload(table, kept, defaults=audit, observation=obs, stage=False)
-            metrics[table].rows_loaded = int(obs.get["rows"])
             metrics[table].status = "loaded"
             log.info("loaded %s: %s", table, metrics[table])
         return LoadResult([metrics[t] for t in order], staged)
@@ -279,7 +282,8 @@ def run_load(
             current, exc = exc.table, exc.cause
         metrics[current].status = "failed"
         metrics[current].error = f"{type(exc).__name__}: {exc}"
-        metrics[current].rows_loaded = 0
+        for m in metrics.values():
+            m.rows_loaded = 0
         log.error("load failed at %s: %s", current, exc)
         raise
     finally:

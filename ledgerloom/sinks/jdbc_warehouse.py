@@ -12,6 +12,7 @@ run (quarantine, metrics) go to Parquet under ``work_root``.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ class JdbcWarehouse:
         self.num_partitions = num_partitions
         self._side = parquet_warehouse.Warehouse(spark, self.work_root, {}, self.staging_root)
 
+    def together(self) -> AbstractContextManager[None]:
+        """A database load commits table by table, so nothing is held back here."""
+        return nullcontext()
+
     def path(self, table: str) -> str:
         """Parquet location of a side table of the run (quarantine, metrics)."""
         return self._side.path(table)

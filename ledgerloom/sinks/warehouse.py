@@ -1,9 +1,12 @@
-"""A warehouse of Parquet tables, one folder per table under a root path.
+"""A warehouse of Parquet tables whose versions switch as a whole.
 
 Table definitions come from :class:`~ledgerloom.plans.specs.TableSpec`, so
-emptying or reloading a table keeps its column names and types.  Overwriting a
-Parquet folder that the same plan reads would destroy it mid-job, so any write
-whose input includes the target is staged to a fresh folder of this run first.
+emptying or reloading a table keeps its column names and types.  No write touches
+files that a table already has: new rows go to a fresh folder, and one appended row
+of the ``_versions`` table then says which folders make up every table.  Until that
+row is there, readers see the earlier state, also if the load fails midway; and the
+warehouse can be put back to it.  One writer at a time is assumed.  Folders that no
+state uses any more are left for the owner to remove.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,14 @@ class CascadeRefused(RuntimeError):
     """A parent table was to be reloaded or emptied while other tables refer to it."""
 
 
+class NoEarlierState(RuntimeError):
+    """The warehouse was to be rolled back, but has no state before the current one."""
+
+
+VERSIONS_TABLE = "_versions"
+VERSIONS_SCHEMA = "version bigint, previous bigint, tables map<string, array<string>>"
+
+
 def _norm(path: str) -> str:
     """A path without a ``file:`` scheme, absolute when local, for prefix tests."""
     if path.startswith("file:"):
@@ -49,23 +61,88 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.specs = specs
         self.staging_root = (staging_root or f"{self.root}/_staging").rstrip("/")
+        self._state: tuple[int, int | None, dict[str, list[str]]] | None = None
+        self._pending: dict[str, list[str]] | None = None
+
+    # --------------------------------------------------------------- versions
+    def _states(self) -> DataFrame:
+        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.path(VERSIONS_TABLE))
+
+    def refresh(self) -> None:
+        """Look up the current state again, as another session may have switched it."""
+        self._state = (0, None, {})
+        if self._exists_as_folder(VERSIONS_TABLE):
+            self._state = tuple(self._states().orderBy(F.desc("version")).first())
+
+    def _folders(self, table: str) -> list[str] | None:
+        """Folders of a table in the current state; None if no state knows it."""
+        if self._state is None:
+            self.refresh()
+        return self._state[2].get(table)
+
+    def _commit(self, version: int, previous: int | None, tables: dict[str, list[str]]) -> None:
+        state = (version, previous, tables)
+        self.spark.createDataFrame([state], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(VERSIONS_TABLE))
+        self._state = state
+
+    def _switch(self, changes: dict[str, list[str]]) -> None:
+        """Let the tables of ``changes`` consist of other folders from now on, all at once."""
+        if self._pending is not None:
+            self._pending.update(changes)
+            return
+        self.refresh()
+        version, _, tables = self._state
+        self._commit(version + 1, version or None, {**tables, **changes})
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Everything written inside becomes visible at the end, in one step, or not at all if it fails."""
+        self._pending = {}
+        try:
+            yield
+            changes, self._pending = self._pending, None
+            if changes:
+                self._switch(changes)
+        finally:
+            self._pending = None
+
+    def roll_back(self) -> None:
+        """Put all tables back to what they were before the last change; nothing is copied or removed.
+
+        Rolling back again goes one change further.  Refused without an earlier state.
+        """
+        self.refresh()
+        version, previous, _ = self._state
+        if previous is None:
+            raise NoEarlierState("the warehouse has no earlier state")
+        earlier = self._states().where(F.col("version") == previous).first()
+        self._commit(version + 1, earlier["previous"], earlier["tables"])
 
     # ---------------------------------------------------------------- paths
     def path(self, table: str) -> str:
+        """Folder of a side table (quarantine, metrics, state), which has no versions."""
         return f"{self.root}/{table}"
 
     def _staging_path(self, table: str) -> str:
         return f"{self.staging_root}/{table}-{uuid.uuid4().hex[:12]}"
 
-    def exists(self, table: str) -> bool:
+    def _exists_as_folder(self, table: str) -> bool:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
         except AnalysisException:
             return False
 
+    def exists(self, table: str) -> bool:
+        return self._folders(table) is not None or self._exists_as_folder(table)
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        folders = self._folders(table)
+        if folders is None:
+            return self.spark.read.parquet(self.path(table))
+        if not folders:
+            return self.empty_frame(table)
+        return self.spark.read.schema(self.specs[table].schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
     def _reads(self, df: DataFrame, table: str) -> bool:
         target = _norm(self.path(table)).rstrip("/") + "/"
@@ -102,10 +179,13 @@ class Warehouse:
         return self.spark.createDataFrame([], self.specs[table].schema)
 
     # ---------------------------------------------------------------- writes
-    def _write(self, df: DataFrame, path: str, mode: str, observation: Observation | None) -> None:
+    def _write(self, table: str, df: DataFrame, observation: Observation | None = None) -> str:
+        """Write rows of a table to a folder of their own; returns the folder."""
         if observation is not None:
             df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        df.write.mode(mode).parquet(path)
+        folder = f"{table}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        return folder
 
     def _stage(self, table: str, df: DataFrame) -> DataFrame:
         staged = self._staging_path(table)
@@ -115,7 +195,7 @@ class Warehouse:
     def create(self, table: str) -> None:
         """Create the table empty, with its definition, unless it exists."""
         if not self.exists(table):
-            self.empty_frame(table).write.parquet(self.path(table))
+            self._switch({table: []})
 
     def reload(
         self,
@@ -127,18 +207,21 @@ class Warehouse:
     ) -> None:
         """Replace the table's rows with ``df``, keeping its definition.
 
-        Staged when ``stage`` is true, or (by default) when ``df`` reads the
-        target itself.  The reload is one job per table; Spark's file commit
-        makes it all-or-nothing for the folder, but not across tables.
+        Readers see the old rows until all new ones are written; ``df`` may read the table
+        itself.  Side tables have no versions: they are overwritten, after staging when
+        ``stage`` is true or ``df`` reads them.
         """
         data = self.conform(table, df, defaults)
+        if table in self.specs:
+            self._switch({table: [self._write(table, data, observation)]})
+            return
         if stage or (stage is None and self.exists(table) and self._reads(data, table)):
             data = self._stage(table, data)
-        self._write(data, self.path(table), "overwrite", observation)
+        data.write.mode("overwrite").parquet(self.path(table))
 
     def truncate(self, table: str) -> None:
         """Empty the table, keeping its definition."""
-        self.empty_frame(table).write.mode("overwrite").parquet(self.path(table))
+        self._switch({table: []})
 
     def append(
         self,
@@ -151,8 +234,8 @@ class Warehouse:
 
         Existing files are never rewritten.
         """
-        self.create(table)
-        self._write(self.conform(table, df, defaults), self.path(table), "append", observation)
+        added = self._write(table, self.conform(table, df, defaults), observation)
+        self._switch({table: [*(self._folders(table) or []), added]})
 
     # -------------------------------------------------------------- cascade
     def children(self, table: str) -> list[str]:
@@ -163,36 +246,31 @@ class Warehouse:
         """Reload a parent alone.
 
         Refused (before any change) when other tables refer to it, unless
-        ``cascade`` is true; then every referring table is emptied first, children
-        before the parent, and the emptied tables are returned.
+        ``cascade`` is true; then every referring table is emptied in the same step,
+        and the emptied tables are returned.
         """
         children = [c for c in self.children(table) if self.exists(c)]
         if children and not cascade:
             raise CascadeRefused(
                 f"{table} is referred to by {children}; reload with cascade=True to empty them"
             )
-        data = self.conform(table, df, defaults)
-        if self.exists(table) and self._reads(data, table):
-            data = self._stage(table, data)
-        for child in reversed(children):
-            self.truncate(child)
-        self._write(data, self.path(table), "overwrite", None)
+        written = self._write(table, self.conform(table, df, defaults))
+        self._switch({table: [written], **{child: [] for child in children}})
         return children
 
     def delete_cascade(self, table: str, keys: DataFrame) -> dict[str, DataFrame]:
         """Delete the parent rows whose key is in ``keys`` and every row referring to them.
 
         Returns the deleted rows per table (read from staged copies, so they
-        stay readable after the rewrite).  Every table is staged first, because
-        each is both an input and a target.  Loaded tables have unique non-NULL
-        keys, so the surviving rows are an anti join on the table's own key.
+        stay readable after the rewrite).  All tables switch to their remaining rows
+        together.  Loaded tables have unique non-NULL keys, so the surviving rows are an anti join on the table's own key.
         """
         spec = self.specs[table]
         key = list(spec.key)
         doomed: dict[str, DataFrame] = {table: keys.select(*key).distinct()}
         order = [table, *self.children(table)]
         deleted: dict[str, DataFrame] = {}
-        remaining: dict[str, DataFrame] = {}
+        remaining: dict[str, list[str]] = {}
         for name in order:
             current = self.read(name)
             s = self.specs[name]
@@ -213,10 +291,8 @@ class Warehouse:
             deleted[name] = staged_gone
             doomed[name] = staged_gone.select(*s.key)
             kept = join_small(current, doomed[name], on=list(s.key), how="left_anti")
-            remaining[name] = self._stage(name, kept)
-        for name in reversed(order):
-            if name in remaining:
-                self._write(remaining[name], self.path(name), "overwrite", None)
+            remaining[name] = [self._write(name, kept)]
+        self._switch(remaining)
         return deleted
 
 

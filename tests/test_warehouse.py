@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.load import METRICS_TABLE, QUARANTINE_TABLE, Sources, ValidationFailed, run_load
 from ledgerloom.plans.specs import BANKING_SPECS, load_order
-from ledgerloom.sinks.warehouse import CascadeRefused, Warehouse
+from ledgerloom.sinks.warehouse import CascadeRefused, NoEarlierState, Warehouse
 from ledgerloom.sources.tables import read_table
 
 TS = dt.datetime(2025, 4, 1)
@@ -130,3 +130,50 @@ def test_failure_is_reported_on_the_failing_table(spark, warehouse, sf_tiny):
     assert metrics["transactions"]["status"] == "skipped"
     assert all(m["rows_loaded"] == 0 for m in metrics.values())
     assert not warehouse.exists("education_status")
+
+
+def full_sources(spark, source_dir, **changed):
+    names = {"transactions_raw": "bank_txn_raw", "campaign": "campaign_deposit_src"}
+    names |= {"marital_status": "marital_status_src", "education_status": "education_status_src"}
+    return Sources(**{k: read_table(spark, source_dir, v) for k, v in names.items()} | changed)
+
+
+def contents(warehouse):
+    return {t: sorted(map(str, warehouse.read(t).drop("created_at", "updated_at").collect())) for t in BANKING_SPECS}
+
+
+def test_load_that_fails_midway_leaves_every_table_as_it_was(spark, warehouse, sf_tiny, monkeypatch):
+    half = read_table(spark, sf_tiny, "bank_txn_raw").where("source_file < 'incoming/new_bank_transaction/dt=2025-02-15'")
+    run_load(spark, full_sources(spark, sf_tiny, transactions_raw=half), warehouse, TS)
+    before, held = contents(warehouse), warehouse.read("customers")
+    write = Warehouse._write
+
+    def failing(self, table, *args):
+        if table == "marketing_campaign_deposit":
+            raise OSError("disk is full")  # made up for the test
+        return write(self, table, *args)
+
+    monkeypatch.setattr(Warehouse, "_write", failing)
+    with pytest.raises(OSError):
+        run_load(spark, full_sources(spark, sf_tiny), warehouse, TS)
+    assert contents(warehouse) == before == contents(Warehouse(spark, warehouse.root, BANKING_SPECS))
+    monkeypatch.undo()
+
+    run_load(spark, full_sources(spark, sf_tiny), warehouse, TS)
+    assert contents(warehouse) != before
+    assert held.count() == len(before["customers"])  # a reader of the old version goes on
+    warehouse.roll_back()
+    assert contents(warehouse) == before == contents(Warehouse(spark, warehouse.root, BANKING_SPECS))
+
+
+def test_rollback_goes_back_change_by_change_and_then_refuses(spark, warehouse):
+    with pytest.raises(NoEarlierState):
+        warehouse.roll_back()
+    for name in ("c1", "c2", "c3"):
+        warehouse.append("customers", customers_frame(spark, [(name, None, "Male", "X", 1.0)]))
+    for left in (2, 1):
+        warehouse.roll_back()
+        assert warehouse.read("customers").count() == left
+    with pytest.raises(NoEarlierState):
+        warehouse.roll_back()
+    assert warehouse.read("customers").count() == 1

@@ -182,10 +182,10 @@ def fit_languages(
     """Fit one model per value of ``lang_col`` on a bounded sample of labelled texts.
 
     The sample has about ``texts_per_language`` whole texts of each language, drawn among
-    those of at most ``max_chars`` characters.  Rows without text or language are ignored.
+    those of at most ``max_chars`` characters.  Rows without a letter or language are ignored.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
-        (F.length("text") <= max_chars) & F.col("lang").isNotNull()
+        (F.length("text") <= max_chars) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     shares = {lang: min(1.0, texts_per_language / n) for lang, n in counts.items()}

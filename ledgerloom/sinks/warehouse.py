@@ -37,6 +37,7 @@ class NoEarlierState(RuntimeError):
 
 
 VERSIONS_TABLE = "_versions"
+VERSION_FOLDERS = "_tables"
 VERSIONS_SCHEMA = "version bigint, previous bigint, tables map<string, array<string>>"
 
 
@@ -183,7 +184,7 @@ class Warehouse:
         """Write rows of a table to a folder of their own; returns the folder."""
         if observation is not None:
             df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = f"{VERSION_FOLDERS}/{table}/{uuid.uuid4().hex}"
         df.write.parquet(f"{self.root}/{folder}")
         return folder
 
@@ -232,10 +233,14 @@ class Warehouse:
     ) -> None:
         """Add rows by column name; omitted columns take ``defaults`` (or NULL).
 
-        Existing files are never rewritten.
+        Existing files are never rewritten; only a table still kept as one plain folder is
+        copied once, into its first version.
         """
+        folders = self._folders(table)
+        if folders is None:
+            folders = [self._write(table, self.read(table))] if self._exists_as_folder(table) else []
         added = self._write(table, self.conform(table, df, defaults), observation)
-        self._switch({table: [*(self._folders(table) or []), added]})
+        self._switch({table: [*folders, added]})
 
     # -------------------------------------------------------------- cascade
     def children(self, table: str) -> list[str]:

@@ -4,6 +4,8 @@ import os
 import tempfile
 
 from ledgerloom.cli import main
+from ledgerloom.plans.specs import BANKING_SPECS
+from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.csv import SOURCE_HEADER
 from ledgerloom.sources.tables import read_table
 
@@ -26,13 +28,14 @@ def test_load_from_landed_csv(spark, sf_tiny):
     code = main(["load", "--landing", os.path.join(root, "landing", "new_bank_transaction_*"),
                  "--warehouse", warehouse, "--load-ts", "2025-04-01T00:00:00"])
     assert code == 0
-    txn = spark.read.parquet(os.path.join(warehouse, "transactions")).collect()
+    loaded = Warehouse(spark, warehouse, BANKING_SPECS)
+    txn = loaded.read("transactions").collect()
     assert sorted(r["transaction_id"] for r in txn) == ["T1", "T2"]
     amounts = {r["transaction_id"]: r["transaction_amount"] for r in txn}
     assert amounts == {"T1": 10.0, "T2": None}
-    customers = {r["customer_id"]: r for r in spark.read.parquet(os.path.join(warehouse, "customers")).collect()}
+    customers = {r["customer_id"]: r for r in loaded.read("customers").collect()}
     assert customers["C2"]["gender"] == "Female" and customers["C2"]["account_balance"] is None
-    assert spark.read.parquet(os.path.join(warehouse, "marketing_campaign_deposit")).count() > 0
+    assert loaded.read("marketing_campaign_deposit").count() > 0
 
 
 def test_job_command_writes_parquet(spark, sf_tiny):

@@ -177,3 +177,10 @@ def test_rollback_goes_back_change_by_change_and_then_refuses(spark, warehouse):
     with pytest.raises(NoEarlierState):
         warehouse.roll_back()
     assert warehouse.read("customers").count() == 1
+
+
+def test_append_keeps_the_rows_of_a_plain_folder(spark, warehouse):
+    old = warehouse.conform("customers", customers_frame(spark, [("c1", None, "Male", "X", 1.0)]))
+    old.write.parquet(warehouse.path("customers"))
+    warehouse.append("customers", customers_frame(spark, [("c2", None, "Male", "X", 1.0)]))
+    assert {r["customer_id"] for r in warehouse.read("customers").collect()} == {"c1", "c2"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import store
+from ledgerloom.llm.frames import store, store_result
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -21,6 +21,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     shuffle, so a node with very many edges is no burden.  Self-loops and repeated edges
     are allowed; edges with a null end are ignored; no edges give no rows.
     """
+    return store_result("components", lambda: _stars(edges, a, b))
+
+
+def _stars(edges: DataFrame, a: str, b: str) -> DataFrame:
     loops = edges.where(F.col(a) == F.col(b)).select(F.col(a).alias("node"))
     current = store(
         edges.where(F.col(a) != F.col(b))

@@ -8,10 +8,10 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import documents, flag_members, store
+from ledgerloom.llm.frames import documents, flag_members, store, store_result
 from ledgerloom.llm.quality import with_words
 from ledgerloom.llm.wordhash import hashed_words, mix
 from ledgerloom.sources.tables import read_table
@@ -140,69 +140,105 @@ def contaminated(
     local alignment matches, less its errors; at least ``threshold``) and ``last_word``
     (where the passage ends, in words from 0).
 
-    Every place of a text that shares enough seeds with an item is aligned with it, in
-    lower case.  Seeds are groups of two or three words in order, with gaps, and so many
-    are asked for as any passage with a score of 0.5 or of ``threshold``, if higher, must
-    share: ``E`` errors spoil at most ``E / 2`` of the pairs of neighbouring matches and
-    ``2 * E / 3`` of the triples.  Under a ``threshold`` of 0.5 some passages can be missed.
+    Texts and items are compared in lower case.  Seeds are groups of two or three words in
+    order, with gaps.  Any passage with a score of 0.5 or of ``threshold``, if higher, must
+    share a certain number of an item's seeds: ``E`` errors spoil at most ``E / 2`` of the
+    pairs of neighbouring matches and ``2 * E / 3`` of the triples.  So it holds at least
+    one of the item's rarest seeds, when all but that number less one are taken.  Those
+    join texts to items; every place of such a text that shares enough of all seeds is
+    aligned.  Under a ``threshold`` of 0.5 some passages can be missed.
+
     Items of fewer than four words are only found whole.  Null and empty texts and items
-    match nothing; an empty table on either side gives no rows; repeated rows count once,
-    and rows without an id are left out.
+    match nothing; an empty table on either side gives no rows; repeated rows count once.
+    Texts without an id are left out.  Items that share an id, or have none, are all
+    searched, and the best score of an id is returned.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col).cast("string")).alias("text")).where("id is not null")
-    items = benchmark.select(F.col(item_col).alias("id"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
-    items = with_words(items.where("id is not null").dropDuplicates(["id"])).withColumn("length", F.size("words"))
+    named = benchmark.select(F.col(item_col).alias("name"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
+    items = with_words(named.withColumn("id", F.xxhash64("name", "text")).dropDuplicates(["id"])).withColumn("length", F.size("words"))
     kind = F.expr("case when length = 1 then 1 when length = 3 or length >= 13 then 3 else 2 end")
-    items = store(items.where("length > 0").select("id", "text", "length", kind.alias("kind")), "benchmark-items")
+    items = store(items.where("length > 0").select("id", "name", "text", "length", kind.alias("kind")), "benchmark-items")
     kinds = sorted(r["kind"] for r in items.select("kind").distinct().collect())
     of_items = reduce(DataFrame.union, [_seeds(items.where(F.col("kind") == k), [k]) for k in kinds or [1]])
     sizes = items.select(F.col("id").alias("item"), "length", "kind")
     # No passage over the threshold is longer than its reach, so each lies within two neighbouring stretches.
     reach = F.ceil(F.col("length") * (3 - 2 * min(threshold, 1.0))).cast("long")
+    least = max(threshold, 0.5)
+    needed = F.when(F.col("length") < 4, 1).when(F.col("kind") == 2, F.col("length") * least - 1)
+    needed = needed.otherwise(F.col("length") * (4 * least - 1) / 3 - 2)
     seeds = store(
         of_items.select(F.col("id").alias("item"), F.col("pos").alias("at"), "seed")
         .distinct()
         .join(sizes, "item")
-        .withColumn("reach", reach),
+        .select("item", "at", "seed", reach.alias("reach"), F.greatest(F.lit(1), F.ceil(needed - 1e-6)).alias("needed")),
         "item-seeds",
     )
-    least = max(threshold, 0.5)
-    needed = F.when(F.col("length") < 4, 1).when(F.col("kind") == 2, F.col("length") * least - 1)
-    needed = needed.otherwise(F.col("length") * (4 * least - 1) / 3 - 2)
+    held = store(_seeds(texts, kinds, _seed_filter(seeds)), "text-seeds")
+    rare = _rarest(seeds, held)
+    candidates = store(held.join(rare, "seed").select("id", "item").distinct(), "seed-candidates")
+    # Most texts hold only common seeds; theirs stay out of the join.
+    likely = flag_members(held, F.xxhash64("id"), candidates.select(F.xxhash64("id").alias("h"))).where("maybe")
     stretch = F.floor(F.col("pos") / F.col("reach"))
     places = (
-        _seeds(texts, kinds, _seed_filter(seeds))
-        .join(seeds, "seed")
-        .select("id", "item", "at", "length", "kind", "reach", F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
+        likely.join(seeds, "seed")
+        .join(candidates, ["id", "item"], "left_semi")
+        .select("id", "item", "at", "needed", "reach", F.explode(F.array(stretch - 1, stretch)).alias("stretch"))
         .where("stretch >= 0")
-        .groupBy("id", "item", "length", "kind", "reach", "stretch")
+        .groupBy("id", "item", "needed", "reach", "stretch")
         .agg(F.size(F.collect_set("at")).alias("n"))
-        .where(F.col("n") >= needed - 1e-6)
+        .where("n >= needed")
     )
-    found = store(places.select("id", "item", "length", "reach", "stretch"), "item-places")
-    held = with_words(flag_members(texts, F.xxhash64("id"), found.select(F.xxhash64("id").alias("h"))).where("maybe"))
+    found = store(places.select("id", "item", "reach", "stretch"), "item-places")
+    whole = with_words(flag_members(texts, F.xxhash64("id"), found.select(F.xxhash64("id").alias("h"))).where("maybe"))
     start = (F.col("stretch") * F.col("reach")).cast("int")
     window = F.array_join(F.slice("words", start + 1, (2 * F.col("reach")).cast("int")), " ")
     windows = (
-        found.join(items.select(F.col("id").alias("item"), F.col("text").alias("item_text")), "item")
-        .join(held.select("id", "words"), "id")
+        found.join(items.select(F.col("id").alias("item"), "length", F.col("text").alias("item_text")), "item")
+        .join(whole.select("id", "words"), "id")
         .select("id", "item", "item_text", "length", start.alias("start"), window.alias("window"))
     )
-    columns = f"id {texts.schema['id'].dataType.simpleString()}, item {items.schema['id'].dataType.simpleString()}"
     return (
-        windows.mapInPandas(_scored, f"{columns}, length int, score double, last_word long")
+        windows.mapInPandas(
+            _scored, f"id {texts.schema['id'].dataType.simpleString()}, item long, length int, score double, last_word long"
+        )
         .where((F.col("score") >= threshold) & (F.expr("length >= 4 or score = 1")))
-        .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
+        .join(items.select(F.col("id").alias("item"), "name"), "item")
+        .groupBy(F.col("id").alias(id_col), F.col("name").alias(item_col))
         .agg(F.max("score").alias("score"), F.max_by("last_word", "score").alias("last_word"))
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item; other rows stay as they are."""
-    found = store(contaminated(docs, benchmark, id_col, **options).select(id_col).distinct(), "contaminated-ids")
-    flagged = flag_members(docs, F.xxhash64(id_col), found.select(F.xxhash64(id_col).alias("h")), "_maybe")
-    kept = flagged.where("_maybe").join(found, id_col, "left_anti").select(*docs.columns)
-    return flagged.where("not _maybe").select(*docs.columns).union(kept)
+def _rarest(seeds: DataFrame, held: DataFrame) -> DataFrame:
+    """``item`` and ``seed`` of those places of each item of which every match holds one.
+
+    A match shares ``needed`` places of an item, so it misses at most the others: the
+    rarest places, one more than those others, always hold one that it shares.
+    """
+    counts = held.groupBy("seed").agg(F.count("*").alias("n"))
+    known = seeds.join(counts, "seed", "left")
+    places = known.groupBy("item", "at", "needed").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n"))
+    of_item = Window.partitionBy("item")
+    ranked = places.withColumns(
+        {"rank": F.row_number().over(of_item.orderBy("n", "at")), "places": F.count("*").over(of_item)}
+    )
+    return ranked.where("rank <= places - needed + 1").select("item", "at").join(seeds, ["item", "at"]).select("item", "seed")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item; other rows stay as they are.
+
+    Rows are judged by their text alone, whatever their id.
+    """
+    key = F.xxhash64(F.col(text_col))
+
+    def found() -> DataFrame:
+        texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+        return contaminated(texts, benchmark, "key", "text", **options).select("key").distinct()
+
+    held = store_result("contaminated-texts", found)
+    rows = flag_members(docs.select(F.struct("*").alias("row"), key.alias("key")), F.col("key"), held)
+    kept = rows.where("maybe").join(held, "key", "left_anti").select("row.*")
+    return rows.where("not maybe").select("row.*").union(kept)
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

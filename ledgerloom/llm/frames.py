@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,41 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents")
 
 
+# Folders that ``store`` wrote since the innermost ``store_result`` began.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and return the written copy.
 
     Cuts the lineage: the frame is computed once, and losing an executor later costs
     a re-read.
     """
-    path = new_run_dir(df.sparkSession, name) + "/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_run_dir(df.sparkSession, name)
+    written = _written.get()
+    if written is not None:
+        written.append(folder)
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def store_result(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, then remove the tables that ``build`` stored on its way.
+
+    Nothing else may still read those tables: ``build`` must not hand them out.
+    """
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        made = build()
+    finally:
+        _written.reset(outer)
+    result = store(made, name)
+    spark = result.sparkSession
+    for folder in written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import documents, flag_members, store, text_or_empty
+from ledgerloom.llm.frames import documents, flag_members, store, store_result, text_or_empty
 from ledgerloom.llm.ngram_join import linked_groups, shared_keys
 
 SHINGLE = 8
@@ -18,7 +18,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataF
     """One row per line to compare: ``doc``, its place ``pos`` and the line."""
     return docs.select(
         F.col(id_col).alias("doc"), F.posexplode(F.split(text_or_empty(text_col), "\n", -1)).alias("pos", "line")
-    ).where(F.length(F.btrim("line")) >= min_chars)
+    ).where(F.length(F.btrim("line", F.lit(" \t\r"))) >= min_chars)
 
 
 def _shingle_hashes(line: Column) -> Column:
@@ -54,15 +54,16 @@ def band_keys(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_chars: int = 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_chars: int = 1
 ) -> DataFrame:
-    """Places of all lines to drop: ``doc`` and ``pos``, the line's number from 0.
+    """Places of all lines to drop: ``doc``, ``pos``, the line's number from 0, and ``line_id``, its hash.
 
     Lines whose character 8-gram sets have a Jaccard similarity of ``percent`` per cent
     or more are linked, and of each component the line that comes first (by id, then
     place) stays.  MinHash bands propose the pairs.  Lines that share a band are compared
     with one of them, and those that this leaves apart with each other if they differ from
-    it in the same way (see ``linked_groups``).  Lines under ``min_chars`` characters are never compared.
+    it in the same way (see ``linked_groups``).  Blank lines are never compared, nor are
+    lines under ``min_chars`` characters.  An empty table has no lines to drop.
     """
     lines = _lines(docs, id_col, text_col, min_chars)
     identified = lines.withColumn("line_id", F.xxhash64("line"))
@@ -92,40 +93,44 @@ def repeated_lines(
         .where("maybe")
         .join(decided, "line_id")
         .where(~F.struct("doc", "pos").eqNullSafe(F.col("kept")))
-        .select("doc", "pos")
+        .select("doc", "pos", "line_id")
     )
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_chars: int = 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_chars: int = 1
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``lines_dropped`` added.
 
     See ``repeated_lines`` for which lines go.  Other columns and the number of rows stay
-    as they are.  A null or empty text has no lines to drop and stays as it is.  Rows
-    with the same id are taken as one document: lines dropped at a place are dropped
-    there in each.  A row without an id keeps its lines.  An input column named
-    ``lines_dropped`` is replaced.
+    as they are.  A null or empty text has no lines to drop and stays as it is.  Of rows
+    that share an id, each loses only lines that it holds itself.  A row without an id
+    keeps its lines.  An input column named ``lines_dropped`` is replaced.
     """
     docs = docs.drop("lines_dropped")
-    columns = docs.columns
-    drops = store(
-        repeated_lines(docs, id_col, text_col, percent, min_chars)
-        .where("doc is not null")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_set("pos")).alias("dropped")),
-        "line-drops",
-    )
-    flagged = flag_members(docs, F.xxhash64(id_col), drops.select(F.xxhash64("doc").alias("doc")), "_maybe")
-    untouched = flagged.where("not _maybe").select(*columns, F.lit(0).alias("lines_dropped"))
-    kept = F.filter(F.split(F.col(text_col), "\n", -1), lambda line, i: ~F.array_contains("_dropped", i))
+
+    def drops_by_document() -> DataFrame:
+        found = repeated_lines(docs, id_col, text_col, percent, min_chars).where("doc is not null")
+        return found.groupBy("doc").agg(F.collect_set(F.xxhash64("pos", "line_id")).alias("dropped"))
+
+    drops = store_result("line-drops", drops_by_document)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    flagged = flag_members(rows, F.xxhash64("doc"), drops.select(F.xxhash64("doc").alias("doc")))
+    left = F.filter("lines", lambda line, i: ~F.array_contains("dropped", F.xxhash64(i, F.xxhash64(line))))
     touched = (
-        flagged.where("_maybe")
-        .join(drops.select(F.col("doc").alias(id_col), F.col("dropped").alias("_dropped")), id_col, "left")
-        .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-        .select(*columns, F.coalesce(F.size("_dropped"), F.lit(0)).alias("lines_dropped"))
+        flagged.where("maybe")
+        .join(drops, "doc", "left")
+        .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("text", "\n", -1)))
+        .withColumn("left", left)
+        .select(
+            "row",
+            F.coalesce(F.array_join("left", "\n"), "text").alias("text"),
+            F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("lines_dropped"),
+        )
     )
-    return untouched.union(touched)
+    thinned = flagged.where("not maybe").select("row", "text", F.lit(0).alias("lines_dropped")).union(touched)
+    columns = [F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns]
+    return thinned.select(*columns, "lines_dropped")
 
 
 def document_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.frames import documents, flag_members, store
+from ledgerloom.llm.frames import documents, flag_members, store, store_result
 from ledgerloom.llm.wordhash import hashed_words, mix, shingles
 
 
@@ -259,8 +259,12 @@ def linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     that joins two groups is lost.  Differences from a hub are looked at only where its
     other sets are not all in one group yet and some are not linked to it.
     """
+    return store_result("linked-groups", lambda: _linked_groups(shared, sets, percent))
+
+
+def _linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = store(_compared(_hub_pairs(shared), sets, percent).select("a", "b", "linked"), "ngram-pairs")
-    groups = store(connected_components(pairs.where("linked")), "ngram-groups")
+    groups = connected_components(pairs.where("linked"))
     labelled = pairs.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("label", F.coalesce("component", "a"))
     unsettled = (
         labelled.groupBy("b")
@@ -271,10 +275,8 @@ def linked_groups(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     rest = labelled.join(unsettled, "b", "left_semi").select("a", "b", "label")
     differences = store(_differences(_compared(rest, sets, percent), percent), "ngram-differences")
     unseen = _compared(_unseen_pairs(differences, percent), sets, percent)
-    joined = store(
-        connected_components(unseen.where("linked").select("label_a", "label_b"), "label_a", "label_b").toDF("label", "joined"),
-        "ngram-joined",
-    )
+    links = unseen.where("linked").select("label_a", "label_b")
+    joined = connected_components(links, "label_a", "label_b").toDF("label", "joined")
     # A set without a link to its hub is its own label, and may still be joined to others.
     labels = groups.toDF("set_id", "label").union(joined.select("label", "label")).distinct()
     return labels.join(joined, "label", "left").select("set_id", F.coalesce("joined", "label").alias("component"))
@@ -303,6 +305,16 @@ def ngram_jaccard_components(
     64-bit hash, and so are n-grams.
     """
     profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
+    by_set = store_result("ngram-components", lambda: _components_of_sets(docs, profile, id_col, text_col, size, percent))
+    return profile.select("id", "n_shingles", "set_id").join(by_set, "set_id", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+    )
+
+
+def _components_of_sets(
+    docs: DataFrame, profile: DataFrame, id_col: str, text_col: str, size: int, percent: int
+) -> DataFrame:
+    """``set_id`` and ``component_id`` of every set in ``profile``."""
     filled = profile.where("set_id is not null")
     nodes = store(filled.groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "ngram-sets")
     shared = store(shared_keys(_entries(filled, nodes.where("copies > 1").select("set_id"))), "ngram-shared")
@@ -317,10 +329,7 @@ def ngram_jaccard_components(
         .select("set_id", "id", F.coalesce("component", "set_id").alias("component"))
     )
     smallest = member.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_set = member.join(smallest, "component").select("set_id", "component_id")
-    return profile.select("id", "n_shingles", "set_id").join(by_set, "set_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
-    )
+    return member.join(smallest, "component").select("set_id", "component_id")
 
 
 def document_ngram_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,6 +343,10 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The row with the smallest id of each group stays; rows that repeat that id stay too.
     Rows without an id cannot be told apart and all stay.
     """
-    groups = ngram_jaccard_components(docs, id_col, text_col, **options)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+
+    def smallest() -> DataFrame:
+        groups = ngram_jaccard_components(docs, id_col, text_col, **options)
+        return groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+
+    kept = store_result("ngram-kept", smallest)
     return docs.join(kept, id_col, "left_semi").union(docs.where(F.col(id_col).isNull()))

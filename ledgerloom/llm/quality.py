@@ -138,15 +138,21 @@ def estimate_rules(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_ro
 def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with their columns unchanged.
 
-    A null or empty text has no
-    words and is rejected as short.  Repeated rows are judged alike.
+    The rules run in their estimated order.  A row that one rejects loses its text and
+    words there, so the signals of the rules after it are worked out for survivors only.
+    A null or empty text has no words and is rejected as short.  Repeated rows are judged
+    alike, and an empty table stays empty.
     """
     columns = docs.columns
     body = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), text_or_empty(text_col).alias("text"))
-    rows = _signalled(with_words(body), tuple(SIGNALS), set())
-    judged = rows.select("row", _verdict(docs.select(F.col(text_col).alias("text")), rules).alias("kept"))
-    # Written first: a filter straight on the verdict would work out the words anew for every word.
-    return store(judged, "quality-verdicts").where("kept").select(*[F.col("row")[c].alias(c) for c in columns])
+    rows, present = with_words(body).withColumn("kept", F.lit(True)), set()
+    for estimate in estimate_rules(docs.select(F.col(text_col).alias("text")), rules):
+        rule = rules[estimate.name]
+        rows = _signalled(rows, rule.signals, present).withColumn("kept", F.col("kept") & ~rule.rejects())
+        rows = rows.withColumns({name: F.when(F.col("kept"), F.col(name)) for name in ("text", "words")})
+    # A filter straight on the verdict would be pushed below the signals and work them out anew.
+    verdict = F.explode_outer(F.when(F.col("kept"), F.array(F.lit(True)))).alias("kept")
+    return rows.select("row", verdict).where("kept").select(*[F.col("row")[c].alias(c) for c in columns])
 
 
 def _verdict(texts: DataFrame, rules: Mapping[str, Rule]) -> Column:

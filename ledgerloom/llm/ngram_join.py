@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.frames import documents, flag_members, store, store_result
+from ledgerloom.llm.frames import discard, documents, flag_members, store, store_result
 from ledgerloom.llm.wordhash import hashed_words, mix, shingles
 
 
@@ -304,20 +304,25 @@ def ngram_jaccard_components(
     ``_unseen_pairs``).  Equal sets are one node throughout.  Sets are told apart by a
     64-bit hash, and so are n-grams.
     """
-    profile = store(_profiled(docs, id_col, text_col, size, percent), "ngram-profile")
-    by_set = store_result("ngram-components", lambda: _components_of_sets(docs, profile, id_col, text_col, size, percent))
-    return profile.select("id", "n_shingles", "set_id").join(by_set, "set_id", "left").select(
+    keyed = store(_profiled(docs, id_col, text_col, size, percent), "ngram-index")
+    profile = store(keyed.drop("keys"), "ngram-profile")
+    by_set = store_result("ngram-components", lambda: _components_of_sets(docs, keyed, id_col, text_col, size, percent))
+    return profile.join(by_set, "set_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
 def _components_of_sets(
-    docs: DataFrame, profile: DataFrame, id_col: str, text_col: str, size: int, percent: int
+    docs: DataFrame, keyed: DataFrame, id_col: str, text_col: str, size: int, percent: int
 ) -> DataFrame:
-    """``set_id`` and ``component_id`` of every set in ``profile``."""
-    filled = profile.where("set_id is not null")
+    """``set_id`` and ``component_id`` of every set in ``keyed``, a stored table.
+
+    The table goes as soon as the shared keys are known: its keys outweigh the texts.
+    """
+    filled = keyed.where("set_id is not null")
     nodes = store(filled.groupBy("set_id").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "ngram-sets")
     shared = store(shared_keys(_entries(filled, nodes.where("copies > 1").select("set_id"))), "ngram-shared")
+    discard(keyed)
     wanted = store(shared.select("set_id").distinct().join(nodes.select("set_id", "id"), "set_id"), "ngram-wanted")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = flag_members(texts, F.xxhash64("id"), wanted.select(F.xxhash64("id").alias("id"))).where("maybe").drop("maybe")

@@ -84,11 +84,10 @@ def map_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def transaction_versions(raw: DataFrame) -> DataFrame:
     """Distinct mapped transaction rows with ``_rows`` = raw rows each stands for.
 
-    Equal copies (NULLs equal, NaN equal) are removed by one aggregation that is
-    partially computed in every map task, so repeated lines cost nothing to
-    shuffle.
+    Equal copies (NULLs equal, NaN equal) are removed by one aggregation.  The rows are
+    dealt out by transaction id, so checking the ids afterwards needs no second shuffle.
     """
-    return count_copies(map_transactions(raw), TRANSACTIONS.column_names, "_rows")
+    return count_copies(map_transactions(raw).repartition("transaction_id"), TRANSACTIONS.column_names, "_rows")
 
 
 # ------------------------------------------------------------------- customers

@@ -32,9 +32,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.joins import key_set
 from ledgerloom.plans import banking
 from ledgerloom.plans.specs import BANKING_SPECS, TableSpec, load_order
 from ledgerloom.plans.validation import RULE_COL, classify, quarantine_rows
+from ledgerloom.settings import stored
 from ledgerloom.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -150,7 +152,8 @@ def classify_table(
     Customers and transactions come from the same raw rows, so a transaction's
     customer is missing exactly when that customer was set aside; the check
     therefore probes the set-aside customers (usually a handful) instead of
-    joining every transaction against every customer.
+    joining every transaction against every customer.  Their ids are written first:
+    knowing how small they are, Spark sends them to the transactions, not both to a shuffle.
     """
     spec = specs[table]
     parents: dict[str, DataFrame] = {}
@@ -158,7 +161,7 @@ def classify_table(
     for parent in spec.parents:
         p = staged[parent]
         if table == "transactions" and parent == "customers":
-            missing[parent] = p.where(F.col(RULE_COL).isNotNull())
+            missing[parent] = stored(key_set(p.where(F.col(RULE_COL).isNotNull()), ["customer_id"]), "set_aside_customers")
         else:
             parents[parent] = p.where(F.col(RULE_COL).isNull())
     data = rows.select(*spec.column_names, ROWS_COL)
@@ -193,10 +196,12 @@ def stage_tables(
         sources = Sources(persisted, sources.campaign, sources.marital_status, sources.education_status)
     try:
         for table in tables:
-            # Every rule reads the candidates, so they are computed once and kept
-            # (memory, spilling to disk) until the classified rows are staged.
+            # Rules on unique values read the candidates again, so those are computed once
+            # and kept (memory, spilling to disk) until the classified rows are staged.
             try:
-                rows = candidates(table, sources).persist(StorageLevel.MEMORY_AND_DISK)
+                rows = candidates(table, sources)
+                if BANKING_SPECS[table].unique:
+                    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
                 try:
                     classified = classify_table(table, rows, staged)
                     obs = Observation(f"validate_{table}_{uuid.uuid4().hex[:8]}")

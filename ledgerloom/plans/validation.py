@@ -2,16 +2,15 @@
 
 ``classify`` adds a ``_rule`` column holding the first rule a row breaks, in the
 order null_key, repeated_key, length, unique_value, foreign_key (NULL when the
-row is clean).  Every rule is a join against a small derived frame (repeated
-keys, first owners of a value, parent keys); each of those frames is broadcast
-only when a row count proves it small, and joined with a shuffle otherwise.
+row is clean).  Repeated keys are counted beside the rows, which are dealt out by key
+once; the other rules join a derived frame (first owners of a value, parent keys).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import length_violation
@@ -58,11 +57,8 @@ def classify(
     if keys_unique:
         out = out.withColumn("__repeated", F.lit(False))
     else:
-        repeated = (
-            df.where(_not_null(key)).groupBy(*[_q(k) for k in key]).agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > 1).select(*[_q(k) for k in key], F.lit(True).alias("__repeated"))
-        )
-        out = join_small(out, repeated, on=key, how="left")
+        same_key = Window.partitionBy(*[_q(k) for k in key])
+        out = out.withColumn("__repeated", F.count(F.lit(1)).over(same_key) > 1)
 
     # unique_value: a non-NULL value already owned by a row with a smaller key.
     unique_flags = []

@@ -2,11 +2,16 @@
 filters pushed into scans, and mapping steps without shuffles."""
 
 import datetime as dt
+import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import checks, conversions, profiles
-from ledgerloom.plans import banking, incremental
+from ledgerloom.plans import banking, incremental, quarantine
+from ledgerloom.plans.specs import TRANSACTIONS
+from ledgerloom.plans.validation import classify
 from ledgerloom.sources.tables import read_table
 
 
@@ -57,3 +62,13 @@ def test_scans_read_only_needed_columns(spark, sf_tiny, capsys):
     text = plan_text(conversions.cast_amounts(spark, sf_tiny), capsys)
     read_schema = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read_schema == ["ReadSchema: struct<cust_account_balance:string,transaction_amount_inr:string>"]
+
+
+def raw_rows(spark, n):
+    return spark.range(n).select(*[F.col("id").cast("string").alias(c) for c in banking.RAW_TRANSACTION_COLUMNS])
+
+
+def test_copies_and_repeated_ids_need_one_shuffle(spark, capsys):
+    versions = banking.transaction_versions(raw_rows(spark, 100))
+    text = plan_text(classify(versions, replace(TRANSACTIONS, foreign_keys=())), capsys)
+    assert len(re.findall(r"^\([0-9]+\) Exchange", text, re.MULTILINE)) == 1, text

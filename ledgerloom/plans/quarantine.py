@@ -13,6 +13,7 @@ from ledgerloom.plans import banking
 from ledgerloom.plans.load import Sources
 from ledgerloom.plans.specs import BANKING_SPECS, TableSpec
 from ledgerloom.plans.validation import RULE_COL, row_key_text
+from ledgerloom.settings import stored
 
 SOURCE = "_source"
 
@@ -32,10 +33,12 @@ def _rows_mapped_to(mapped: DataFrame, aside: DataFrame, spec: TableSpec) -> Dat
 
 def _latest_rows_of(raw: DataFrame, aside: DataFrame) -> DataFrame:
     """Raw rows behind customers set aside: rows without an id, and all that tie as a customer's latest."""
-    rules = aside.where("customer_id is not null").select("customer_id", F.col(RULE_COL).alias("rule")).distinct()
+    # Usually a handful of customers: stored, so that the raw rows need no shuffle to find theirs.
+    rules = stored(
+        aside.where("customer_id is not null").select("customer_id", F.col(RULE_COL).alias("rule")).distinct(), "set_aside_customers")
     own = join_small(banking.customer_choice_rows(raw).select("customer_id", *banking.CUSTOMER_ORDER), rules, on="customer_id", how="left_semi")
     order = F.struct(*banking.CUSTOMER_ORDER)
-    latest = own.groupBy("customer_id").agg(F.max(order).alias("_latest")).join(rules, "customer_id")
+    latest = stored(own.groupBy("customer_id").agg(F.max(order).alias("_latest")).join(rules, "customer_id"), "set_aside_latest")
     # The order columns of a raw row are computed beside it, from the same text.
     sent = raw.where("customer_id is not null").select(
         "customer_id", SOURCE, F.col("transaction_id").alias("_order_id"),

@@ -72,3 +72,16 @@ def test_copies_and_repeated_ids_need_one_shuffle(spark, capsys):
     versions = banking.transaction_versions(raw_rows(spark, 100))
     text = plan_text(classify(versions, replace(TRANSACTIONS, foreign_keys=())), capsys)
     assert len(re.findall(r"^\([0-9]+\) Exchange", text, re.MULTILINE)) == 1, text
+
+
+def test_few_set_aside_customers_are_found_without_shuffling_raw_rows(spark, capsys):
+    raw = raw_rows(spark, 20_000)
+    aside = raw.select("customer_id", F.lit("length").alias("_rule")).where("customer_id = '3'")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        found = quarantine._latest_rows_of(quarantine._with_source(raw), aside)
+        assert "SortMergeJoin" not in plan_text(found, capsys)
+        assert [r["row_key"] for r in found.collect()] == ["3"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -220,7 +220,9 @@ def dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transaction_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction ids sent more than once: exact repeats versus corrections, and their files."""
-    raw = raw_transactions(spark, source_dir).where(F.col("transaction_id").isNotNull())
+    # Most ids come once, so combining rows before they are dealt out would only hold them in
+    # memory; dealt out by id, versions and ids are counted in one sorted pass.
+    raw = raw_transactions(spark, source_dir).where(F.col("transaction_id").isNotNull()).repartition("transaction_id")
     per_version = raw.groupBy(*banking.RAW_TRANSACTION_COLUMNS).agg(
         F.count(F.lit(1)).alias("n"), F.min("source_file").alias("lo"), F.max("source_file").alias("hi"))
     per_id = per_version.groupBy("transaction_id").agg(

@@ -85,3 +85,19 @@ def test_few_set_aside_customers_are_found_without_shuffling_raw_rows(spark, cap
         assert [r["row_key"] for r in found.collect()] == ["3"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def steps(text: str) -> list[str]:
+    """Names of the plan's operators, the first to run first."""
+    return re.findall(r"^\([0-9]+\) (\w+)", text, re.MULTILINE)
+
+
+def write_raw_rows(spark, folder) -> str:
+    raw_rows(spark, 100).withColumn("source_file", F.lit("a.csv")).write.parquet(f"{folder}/bank_txn_raw.parquet")
+    return str(folder)
+
+
+def test_id_conflicts_hold_no_rows_before_the_only_shuffle(spark, tmp_path, capsys):
+    found = steps(plan_text(checks.transaction_id_conflicts(spark, write_raw_rows(spark, tmp_path)), capsys))
+    assert found.count("Exchange") == 1, found
+    assert not any("Aggregate" in s or s == "Sort" for s in found[:found.index("Exchange")]), found

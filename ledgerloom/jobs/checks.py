@@ -247,11 +247,12 @@ def customer_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFr
     raw = raw_transactions(spark, source_dir).where(F.col("customer_id").isNotNull())
     attrs = ["customer_dob", "cust_gender", "cust_location", "cust_account_balance"]
     names = ["dob_values", "gender_values", "location_values", "balance_values"]
-    # Distinct (customer, attribute value) pairs first: a partial aggregation that
-    # shrinks a busy account to a few rows per task before anything is counted.
-    pairs = raw.select("customer_id", F.inline(F.array(*[
+    # Distinct attribute rows first, then distinct (customer, attribute value) pairs: partial
+    # aggregations that shrink a busy account to a few rows per task before anything is counted.
+    distinct = raw.groupBy("customer_id", *attrs).agg(F.count(F.lit(1)).alias("n"))
+    pairs = distinct.select("customer_id", "n", F.inline(F.array(*[
         F.struct(F.lit(i).alias("attr"), F.col(a).alias("value")) for i, a in enumerate(attrs)
-    ]))).groupBy("customer_id", "attr", "value").agg(F.count(F.lit(1)).alias("n"))
+    ]))).groupBy("customer_id", "attr", "value").agg(F.sum("n").alias("n"))
     per_customer = pairs.groupBy("customer_id").agg(
         *[F.count_if(F.col("attr") == i).cast("bigint").alias(n) for i, n in enumerate(names)],
         (F.sum(F.when(F.col("attr") == 0, F.col("n"))).cast("bigint")).alias("rows"),

@@ -101,3 +101,8 @@ def test_id_conflicts_hold_no_rows_before_the_only_shuffle(spark, tmp_path, caps
     found = steps(plan_text(checks.transaction_id_conflicts(spark, write_raw_rows(spark, tmp_path)), capsys))
     assert found.count("Exchange") == 1, found
     assert not any("Aggregate" in s or s == "Sort" for s in found[:found.index("Exchange")]), found
+
+
+def test_attribute_conflicts_split_rows_by_attribute_only_once_they_are_distinct(spark, tmp_path, capsys):
+    found = steps(plan_text(checks.customer_attribute_conflicts(spark, write_raw_rows(spark, tmp_path)), capsys))
+    assert found.index("Exchange") < found.index("Generate"), found

@@ -2,8 +2,9 @@
 
 Flow of one run (``run_load``):
 
-1. The raw transaction rows are read once and persisted; customers and
-   transactions are both built from that one read.
+1. Customers and transactions are both built from the raw transaction rows.  Each
+   reads the columns it needs from the source: that takes less than keeping a copy of
+   all rows, which may be far larger than the memory of the cluster.
 2. Each table is mapped and classified (``plans.validation.classify``), parents
    before children, so a child is checked against the parent rows that survive.
    The classified rows are written to the run's staging folder.  That write is
@@ -189,39 +190,30 @@ def stage_tables(
 ) -> dict[str, DataFrame]:
     """Classify and stage ``tables`` (parents first); returns the staged frames."""
     staged: dict[str, DataFrame] = {}
-    raw = sources.transactions_raw
-    persisted = None
-    if raw is not None and {"customers", "transactions"} & set(tables):
-        persisted = raw.persist(StorageLevel.MEMORY_AND_DISK)
-        sources = Sources(persisted, sources.campaign, sources.marital_status, sources.education_status)
-    try:
-        for table in tables:
-            # Rules on unique values read the candidates again, so those are computed once
-            # and kept (memory, spilling to disk) until the classified rows are staged.
+    for table in tables:
+        # Rules on unique values read the candidates again, so those are computed once
+        # and kept (memory, spilling to disk) until the classified rows are staged.
+        try:
+            rows = candidates(table, sources)
+            if BANKING_SPECS[table].unique:
+                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                rows = candidates(table, sources)
-                if BANKING_SPECS[table].unique:
-                    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    classified = classify_table(table, rows, staged)
-                    obs = Observation(f"validate_{table}_{uuid.uuid4().hex[:8]}")
-                    path = f"{staging_root}/{table}"
-                    classified.observe(obs, *_metric_aggs()).write.parquet(path)
-                finally:
-                    rows.unpersist()
-            except Exception as exc:
-                raise TableStepFailed(table, exc) from exc
-            staged[table] = spark.read.parquet(path)
-            if metrics is not None:
-                m = obs.get
-                tm = metrics.setdefault(table, TableMetrics(table))
-                tm.rows_extracted = int(m["extracted"])
-                tm.duplicates_removed = int(m["duplicates"])
-                tm.rows_rejected = int(m["rejected"])
-                log.info("validated %s: %s", table, m)
-    finally:
-        if persisted is not None:
-            persisted.unpersist()
+                classified = classify_table(table, rows, staged)
+                obs = Observation(f"validate_{table}_{uuid.uuid4().hex[:8]}")
+                path = f"{staging_root}/{table}"
+                classified.observe(obs, *_metric_aggs()).write.parquet(path)
+            finally:
+                rows.unpersist()
+        except Exception as exc:
+            raise TableStepFailed(table, exc) from exc
+        staged[table] = spark.read.parquet(path)
+        if metrics is not None:
+            m = obs.get
+            tm = metrics.setdefault(table, TableMetrics(table))
+            tm.rows_extracted = int(m["extracted"])
+            tm.duplicates_removed = int(m["duplicates"])
+            tm.rows_rejected = int(m["rejected"])
+            log.info("validated %s: %s", table, m)
     return staged
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import checks, conversions, profiles
 from ledgerloom.plans import banking, incremental, quarantine
+from ledgerloom.plans.load import Sources, stage_tables
 from ledgerloom.plans.specs import TRANSACTIONS
 from ledgerloom.plans.validation import classify
 from ledgerloom.sources.tables import read_table
@@ -106,3 +107,13 @@ def test_id_conflicts_hold_no_rows_before_the_only_shuffle(spark, tmp_path, caps
 def test_attribute_conflicts_split_rows_by_attribute_only_once_they_are_distinct(spark, tmp_path, capsys):
     found = steps(plan_text(checks.customer_attribute_conflicts(spark, write_raw_rows(spark, tmp_path)), capsys))
     assert found.index("Exchange") < found.index("Generate"), found
+
+
+def test_a_load_keeps_no_copy_of_the_raw_rows(spark, tmp_path, monkeypatch):
+    raw = raw_rows(spark, 100)
+    kept = []
+    persist = type(raw).persist
+    monkeypatch.setattr(type(raw), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    staged = stage_tables(spark, Sources(transactions_raw=raw), ["customers", "transactions"], str(tmp_path))
+    assert staged["transactions"].count() == 100
+    assert kept == []

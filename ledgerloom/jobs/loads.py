@@ -197,6 +197,16 @@ def delete_with_cascade(
     return out
 
 
+def _split_by_run(
+    spark: SparkSession, raw: DataFrame, days: list[_dt.date], days_per_run: int, path: str
+) -> DataFrame:
+    """The rows of ``days``, written once to a folder per run (column ``__run``), so that each run reads only its own."""
+    place = F.array_position(F.array(*[F.lit(d) for d in days]), F.col("__day"))
+    rows = raw.where(F.col("__day") >= F.lit(days[0])).withColumn("__run", F.floor((place - 1) / days_per_run).cast("int"))
+    rows.drop("__day").write.partitionBy("__run").parquet(path)
+    return spark.read.schema(rows.drop("__day").schema).parquet(path)
+
+
 def daily_incremental_load(
     spark: SparkSession,
     source_dir: str,
@@ -219,10 +229,11 @@ def daily_incremental_load(
     daily.record_customer_state(warehouse, before)
     # The distinct file days (one per calendar day at most) decide the runs.
     days = sorted(r[0] for r in raw.where(F.col("__day") >= F.lit(first_day)).select("__day").distinct().collect())
+    later = _split_by_run(spark, raw, days, days_per_run, f"{run_dir}/runs") if days else None
     results = []
-    for start in range(0, len(days), days_per_run):
+    for run, start in enumerate(range(0, len(days), days_per_run)):
         run_days = days[start:start + days_per_run]
-        run_raw = raw.where(F.col("__day").isin(run_days)).drop("__day")
+        run_raw = later.where(F.col("__run") == run).drop("__run")
         metrics = daily.apply_day(spark, warehouse, run_raw, load_ts)
         results.append(metrics.withColumn("run_first_day", F.lit(run_days[0])))
     if not results:

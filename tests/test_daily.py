@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs._io import fresh_warehouse
 from ledgerloom.jobs.duckdb_sql import CUSTOMERS_KEPT, CUSTOMERS_LOAD_SQL, TRANSACTIONS_LOAD_SQL, TXN_VERSIONS
-from ledgerloom.plans import daily
+from ledgerloom.plans import banking, daily
 from ledgerloom.plans.load import Sources, run_load
 from ledgerloom.sources.tables import read_table
 from tests.compare import normalized
@@ -66,3 +66,30 @@ def test_daily_runs_match_full_load_and_simulation(spark, scale):
     assert normalized(got) == normalized(expected)
     ids = [r["transaction_id"] for r in got]
     assert len(ids) == len(set(ids))
+
+
+def test_each_run_reads_only_its_own_rows(spark, tmp_path, monkeypatch):
+    from ledgerloom.jobs import loads
+
+    def row(n, day):
+        file = f"incoming/new_bank_transaction/dt={day}/part-00000.csv"
+        return (f"T{n}", f"C{n % 2}", "1/2/90", "F", "DELHI", "10.0", "1/2/25", "93015", "5.0", file)
+
+    days = ["2025-02-01", "2025-02-15", "2025-02-16", "2025-02-16", "2025-02-20"]
+    columns = [*banking.RAW_TRANSACTION_COLUMNS, "source_file"]
+    rows = spark.createDataFrame([row(n, d) for n, d in enumerate(days)], ", ".join(f"{c} string" for c in columns))
+    rows.write.parquet(f"{tmp_path}/bank_txn_raw.parquet")
+    source_files = set(read_table(spark, str(tmp_path), "bank_txn_raw").inputFiles())
+    read = []
+    apply_day = daily.apply_day
+
+    def recorded(spark, warehouse, day_raw, load_ts):
+        read.append((set(day_raw.inputFiles()), sorted(r[0] for r in day_raw.select("transaction_id").collect())))
+        return apply_day(spark, warehouse, day_raw, load_ts)
+
+    monkeypatch.setattr(daily, "apply_day", recorded)
+    result = loads.daily_incremental_load(spark, str(tmp_path), TS, days_per_run=2).where("table_name = 'transactions'")
+    assert sorted(map(tuple, result.collect())) == [
+        (dt.date(2025, 2, 15), "transactions", 3, 3, 0), (dt.date(2025, 2, 20), "transactions", 1, 1, 0)]
+    assert [ids for _, ids in read] == [["T1", "T2", "T3"], ["T4"]]
+    assert all(files and not files & source_files for files, _ in read)

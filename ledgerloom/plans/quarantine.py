Quarantine report: find the source rows in one pass (quarantine_report)

Symptom: the report read the raw transactions four times after the load had staged its tables, and shuffled all of them with their source text to find the few rows that were set aside.
Evidence: over 3.45 million raw rows, quarantine_report read 30.3 million rows and shuffled 798 MB; its two slowest stages carried every raw row to the match with 40,000 set-aside transactions.
Fix: set-aside rows are stored first, and one pass keeps the raw rows that lack an id or share one with them; only those are parsed and matched in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1679 -> 1169 s, shuffle 8.08 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.21 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 873 -> 873 MB; at 6 GB of input CPU 7781 -> 5736 s, shuffle 49.25 -> 43.57 GB, spill 0.00 -> 0.00 GB, read 33.15 -> 19.51 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1489 -> 1101 s, shuffle 7.80 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.18 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 873 -> 873 MB.

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_small
+from ledgerloom.operators.joins import join_small, key_set
 from ledgerloom.plans import banking
 from ledgerloom.plans.load import Sources
 from ledgerloom.plans.specs import BANKING_SPECS, TableSpec
@@ -31,11 +31,24 @@ def _rows_mapped_to(mapped: DataFrame, aside: DataFrame, spec: TableSpec) -> Dat
     return sent.join(wanted, F.col("_sent").eqNullSafe(F.col("_row"))).select("rule", "row_key", SOURCE)
 
 
+def _rows_with_ids_of(raw: DataFrame, aside: Mapping[str, DataFrame]) -> DataFrame:
+    """Raw rows that lack an id or share one with a customer or transaction set aside.
+
+    No other raw row can be behind those.  They are few, and stored: the raw rows are read
+    once to find them, and only they are parsed and matched in full.
+    """
+    rows, found = raw, F.lit(False)
+    for table, key in (("customers", "customer_id"), ("transactions", "transaction_id")):
+        if table in aside:
+            flag = f"_in_{table}"
+            rows = join_small(rows, key_set(aside[table], [key]).withColumn(flag, F.lit(True)), on=key, how="left")
+            found = found | F.col(key).isNull() | F.col(flag).isNotNull()
+    return stored(rows.where(found).select(*raw.columns), "set_aside_raw_rows")
+
+
 def _latest_rows_of(raw: DataFrame, aside: DataFrame) -> DataFrame:
     """Raw rows behind customers set aside: rows without an id, and all that tie as a customer's latest."""
-    # Usually a handful of customers: stored, so that the raw rows need no shuffle to find theirs.
-    rules = stored(
-        aside.where("customer_id is not null").select("customer_id", F.col(RULE_COL).alias("rule")).distinct(), "set_aside_customers")
+    rules = aside.where("customer_id is not null").select("customer_id", F.col(RULE_COL).alias("rule")).distinct()
     own = join_small(banking.customer_choice_rows(raw).select("customer_id", *banking.CUSTOMER_ORDER), rules, on="customer_id", how="left_semi")
     order = F.struct(*banking.CUSTOMER_ORDER)
     latest = stored(own.groupBy("customer_id").agg(F.max(order).alias("_latest")).join(rules, "customer_id"), "set_aside_latest")
@@ -57,7 +70,9 @@ def set_aside_sources(
     ``staged`` has the classified rows of the tables (see ``plans.load.stage_tables``).
     ``source_values`` lists all values of the source row as text, in column order.
     """
-    raw = _with_source(sources.transactions_raw)
+    # Stored, so that Spark knows how few they are and need not shuffle the source rows to find theirs.
+    aside = {table: stored(rows.where(F.col(RULE_COL).isNotNull()), f"set_aside_{table}") for table, rows in staged.items()}
+    raw = _with_source(_rows_with_ids_of(sources.transactions_raw, aside))
     mapped = {
         "transactions": banking.map_transactions(raw, keep=(SOURCE,)),
         "marketing_campaign_deposit": banking.map_campaign(_with_source(sources.campaign), keep=(SOURCE,)),
@@ -65,9 +80,8 @@ def set_aside_sources(
         "education_status": banking.cast_to_spec(_with_source(sources.education_status), specs["education_status"], (SOURCE,)),
     }
     found = []
-    for table, rows in staged.items():
-        aside = rows.where(F.col(RULE_COL).isNotNull())
-        traced = _latest_rows_of(raw, aside) if table == "customers" else _rows_mapped_to(mapped[table], aside, specs[table])
+    for table, rows in aside.items():
+        traced = _latest_rows_of(raw, rows) if table == "customers" else _rows_mapped_to(mapped[table], rows, specs[table])
         found.append(traced.withColumn("table_name", F.lit(table)))
     return (
         reduce(DataFrame.unionByName, found)

@@ -7,6 +7,8 @@ import pytest
 from ledgerloom.jobs import reports
 from ledgerloom.jobs._io import all_sources, staged_tables
 from ledgerloom.plans import banking
+from ledgerloom.plans.load import Sources, stage_tables
+from ledgerloom.plans.quarantine import set_aside_sources
 from ledgerloom.plans.specs import BANKING_SPECS
 
 
@@ -64,3 +66,47 @@ def test_source_rows_and_copies_equal_plain_matching(spark, request, folder):
     assert found == dict(traced(spark, source))
     assert {k[0] for k in found} >= {"transactions", "customers", "marketing_campaign_deposit", "marital_status"}
     assert any("table_name=transactions/rule=" in f for f in report.inputFiles())
+
+
+CAMPAIGN_SCHEMA = ", ".join(f"`{c}` string" for c in (
+    "loan_data_id", "age", "job", "marital_id", "education_id", "default", "balance", "housing", "loan", "contact", "day",
+    "month", "duration", "campaign", "pdays", "previous", "poutcome", "subscribed_deposit"))
+RAW_SCHEMA = ", ".join(f"{c} string" for c in (*banking.RAW_TRANSACTION_COLUMNS, "source_file"))
+
+
+def raw_row(transaction, customer, amount="5.0", location="PUNE"):
+    # Made-up transaction rows for the test.
+    return (transaction, customer, "1/1/80", "M", location, "10.0", "2/1/25", "93015", amount, "part-0.csv")
+
+
+@pytest.mark.parametrize("rows, expected", [
+    ([
+        raw_row("T1", "C1"),
+        raw_row("T2", "C1"), raw_row("T2", "C1"), raw_row("T2", "C1", "6.0"),  # one id, two amounts
+        raw_row(None, "C1"), raw_row(None, "C1"),
+        raw_row("T3", None),
+        raw_row("T4", "C2", location="x" * 300), raw_row("T5", "C2", location="x" * 300),  # too long a location
+        raw_row(None, None),
+    ], {
+        ("transactions", "repeated_key", "T2", "5.0"): 2,
+        ("transactions", "repeated_key", "T2", "6.0"): 1,
+        ("transactions", "null_key", None, "5.0"): 3,
+        ("transactions", "foreign_key", "T4", "5.0"): 1,
+        ("transactions", "foreign_key", "T5", "5.0"): 1,
+        ("customers", "null_key", None, "5.0"): 2,
+        ("customers", "length", "C2", "5.0"): 1,
+    }),
+    ([raw_row("T1", "C1")], {}),
+    ([], {}),
+])
+def test_missing_and_repeated_ids_are_traced_without_reading_the_source_again(spark, tmp_path, rows, expected):
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{tmp_path}/raw")
+    lookup = spark.createDataFrame([], "marital_id int, education_id int, value string")
+    sources = Sources(spark.read.parquet(f"{tmp_path}/raw"), spark.createDataFrame([], CAMPAIGN_SCHEMA), lookup, lookup)
+    staged = stage_tables(spark, sources, ["customers", "transactions"], f"{tmp_path}/staged")
+    report = set_aside_sources(staged, sources)
+    found = Counter()
+    for r in report.collect():
+        found[(r["table_name"], r["rule"], r["row_key"], r["source_values"][8])] += r["copies"]
+    assert found == expected
+    assert not any(f"{tmp_path}/raw/" in f for f in report.inputFiles())

@@ -121,18 +121,26 @@ def map_customer_attributes(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def latest_customer_rows(raw: DataFrame) -> DataFrame:
+def latest_customer_rows(raw: DataFrame, keep_nameless: bool = False) -> DataFrame:
     """One raw row per non-NULL customer id: its latest transaction.
 
     Latest by parsed transaction date, then formatted time, then transaction id,
     each descending with NULLs last.  Also returns ``_rows`` (the customer's raw
     rows) and the chosen row's ``_order_date``.  An aggregation, not a window:
     a merchant account holding a tenth of all rows is reduced map-side.
+
+    With ``keep_nameless`` every row without a customer id is returned as well, unchanged.
     """
-    rows = customer_choice_rows(raw).where(F.col("customer_id").isNotNull())
+    named = F.col("customer_id").isNotNull()
+    rows, keys = customer_choice_rows(raw), ["customer_id"]
+    if keep_nameless:
+        # Its own number keeps each row without an id apart from the others.
+        rows, keys = rows.withColumn("_nameless", F.when(~named, F.monotonically_increasing_id())), [*keys, "_nameless"]
+    else:
+        rows = rows.where(named)
     return latest_per_key(
         rows,
-        ["customer_id"],
+        keys,
         [F.col(c) for c in CUSTOMER_ORDER],
         ["_order_date", "customer_dob", "cust_gender", "cust_location", "cust_account_balance"],
         extra_aggs=[F.count(F.lit(1)).alias("_rows")],
@@ -142,12 +150,7 @@ def latest_customer_rows(raw: DataFrame) -> DataFrame:
 def customer_candidates(raw: DataFrame) -> DataFrame:
     """Customers before set-aside: one row per customer id with ``_rows``, plus one
     row per raw row whose customer id is NULL (``_rows`` = 1)."""
-    chosen = map_customer_attributes(latest_customer_rows(raw), keep=("_rows",))
-    null_ids = map_customer_attributes(
-        raw.where(F.col("customer_id").isNull()).withColumn("_rows", F.lit(1).cast("bigint")),
-        keep=("_rows",),
-    )
-    return chosen.unionByName(null_ids)
+    return map_customer_attributes(latest_customer_rows(raw, keep_nameless=True), keep=("_rows",))
 
 
 # -------------------------------------------------------------------- campaign

@@ -44,6 +44,17 @@ def test_customer_choice_is_an_aggregate_not_a_window(spark, sf_tiny, capsys):
     assert "partial_max" in text
 
 
+def test_customers_and_rows_without_an_id_come_from_one_scan(spark, tmp_path, capsys):
+    # Made-up transaction rows for the test.
+    row = lambda transaction, customer, city: (transaction, customer, "1/1/80", "M", city, "10.0", "2/1/25", "93015", "5.0")
+    rows = [row("T1", "C1", "PUNE"), row("T2", "C1", "GOA"), row("T3", None, "GOA"), row("T3", None, "GOA"), row(None, None, None)]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in banking.RAW_TRANSACTION_COLUMNS)).write.parquet(f"{tmp_path}/raw")
+    built = banking.customer_candidates(spark.read.parquet(f"{tmp_path}/raw"))
+    found = sorted((str(r["customer_id"]), str(r["location"]), r["_rows"]) for r in built.collect())
+    assert found == [("C1", "GOA", 2), ("None", "GOA", 1), ("None", "GOA", 1), ("None", "None", 1)]
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_text(built, capsys), re.M)) == 1
+
+
 def test_mapping_adds_no_shuffle(spark, sf_tiny, capsys):
     raw = read_table(spark, sf_tiny, "bank_txn_raw")
     for df in (banking.map_transactions(raw), banking.map_customer_attributes(raw),
